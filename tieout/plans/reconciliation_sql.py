@@ -139,12 +139,6 @@ SELECT rate_date, 'EUR', 1::DECIMAL(18,8), 1::DECIMAL(18,8), true, max(_loaded_a
 FROM fx_rates GROUP BY rate_date
 """
 
-FX_WINDOW_SQL = _with(RATES) + """
-SELECT rate_date, currency, units_per_eur,
-  CASE WHEN u <> 0 THEN ((""" + _INV + """)::DECIMAL(38,0) * 0.00000001)::DECIMAL(18,8) END AS eur_per_unit
-FROM fx_u WHERE rate_date BETWEEN DATE '2025-11-24' AND DATE '2026-01-31'
-"""
-
 VALUE_EVENTS_ASOF_SQL = _with(CURRENT, RATES, VALUED) + f"""
 SELECT financial_event_id, currency, (r8::DECIMAL(38,0) * 0.00000001)::DECIMAL(18,8) AS reference_fx_rate,
   ref_date AS reference_fx_rate_date, (event_date - ref_date)::INTEGER AS reference_fx_age_days,
@@ -154,8 +148,6 @@ SELECT financial_event_id, currency, (r8::DECIMAL(38,0) * 0.00000001)::DECIMAL(1
 FROM valued
 """
 
-CURRENT_INVOICES_SQL = _with(CURRENT) + "SELECT * FROM cur_invoices"
-CURRENT_FINANCIAL_EVENTS_SQL = _with(CURRENT) + "SELECT * FROM cur_events"
 
 CAPTURE_LIFECYCLE_SQL = _with(CURRENT, RATES, VALUED) + f"""
 , fu AS (SELECT original_capture_id AS capture_id,
@@ -493,10 +485,7 @@ WHERE invoice_date <= {AS_OF} GROUP BY invoice_date, product_id, currency
 QUERY_SQL: dict[str, str] = {
     "stage_financial_events": STAGE_FINANCIAL_EVENTS_SQL,
     "stage_fx_rates": STAGE_FX_RATES_SQL,
-    "fx_window": FX_WINDOW_SQL,
     "value_events_asof": VALUE_EVENTS_ASOF_SQL,
-    "current_invoices": CURRENT_INVOICES_SQL,
-    "current_financial_events": CURRENT_FINANCIAL_EVENTS_SQL,
     "capture_lifecycle": CAPTURE_LIFECYCLE_SQL,
     "invoice_payment_summary": INVOICE_PAYMENT_SUMMARY_SQL,
     "event_settlement_mapping": EVENT_SETTLEMENT_MAPPING_SQL,
