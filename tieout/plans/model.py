@@ -30,6 +30,10 @@ class ReconciliationModel:
     def products(self) -> DataFrame:
         return staging.stage_products(self.sources.current("products"))
 
+    @cached_property
+    def subscriptions(self) -> DataFrame:
+        return staging.stage_subscriptions(self.sources.current("subscriptions"))
+
     @cached_property
     def invoices(self) -> DataFrame:
         return staging.stage_invoices(self.sources.current("invoices"))
