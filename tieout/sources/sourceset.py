@@ -39,3 +39,23 @@ class SourceSet:
     @property
     def manifests(self) -> DataFrame:
         return self.raw("load_manifests")
+
+
+class LoadedSourceSet(SourceSet):
+    """Current source tables as published by a load (``<version>/<table>``), with the
+    rate table and manifests still read from the delivery folder."""
+
+    def __init__(self, spark: SparkSession, version: str, delivery_dir: str):
+        super().__init__(spark, delivery_dir)
+        self.version = version.rstrip("/")
+
+    def raw(self, name: str) -> DataFrame:
+        if name in ("fx_rates", "load_manifests"):
+            return super().raw(name)
+        if name not in self._raw:
+            self._raw[name] = self.spark.read.schema(SPECS[name].schema).parquet(f"{self.version}/{name}")
+        return self._raw[name]
+
+    def current(self, name: str) -> DataFrame:
+        return self.raw(name)
+
