@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.operators import controls as C
 from tieout.operators import facts, kpis, matching, staging, valuation
 from tieout.policy import DEFAULT_POLICY, Policy
+from tieout.session import new_run_dir
 from tieout.sources import SourceSet
 
 
@@ -159,12 +160,19 @@ class ReconciliationModel:
         return kpis.finance_daily(self.invoice_daily, self.payment_daily, self.exception_daily, self.products)
 
     # ---------------------------------------------------------- lineage cuts
-    def materialize(self, names: tuple[str, ...] = ("valued_events", "event_base", "exceptions")) -> None:
-        """Checkpoint hub relations into ``spark.checkpoint.dir`` so later plans start
-        from written data. Reliable checkpoints survive the loss of executors."""
-        from tieout.session import work_root
-
-        work_root(self.spark)
+    HUBS = ("valued_events", "lifecycle", "invoice_base", "event_base", "settlement_fact")
+
+    def materialize(self, names: tuple[str, ...] = HUBS) -> None:
+        """Write hub relations as Parquet tables in a fresh folder under the shared work
+        folder (``spark.checkpoint.dir``) and continue from the written tables.
+
+        Each hub feeds several marts and controls; writing it once means the current-row
+        shuffles and joins behind it run once, later plans stay small, and a lost
+        executor only loses work since the last written hub. Names are written in the
+        order given, each built from the ones written before it.
+        """
+        run_dir = new_run_dir(self.spark, "model")
         for n in names:
-            df = getattr(self, n)
-            self.__dict__[n] = df.checkpoint(eager=True)
+            path = f"{run_dir}/{n}"
+            getattr(self, n).write.mode("errorifexists").parquet(path)
+            self.__dict__[n] = self.spark.read.parquet(path)
