@@ -199,3 +199,24 @@ __all__ = [
     "post_event_journals", "post_settlement_journals", "price_invoices", "price_settlement_items",
     "rejected_event_postings",
 ]
+
+
+def match_expected_receipts(expected: DataFrame, bank: DataFrame) -> DataFrame:
+    """Each expected receipt against the booked EUR credits carrying its reference:
+    (settlement_id, payment_reference, expected_minor, matched_lines, matched_minor, status)
+    with status MATCHED, MISSING, AMOUNT_DIFFERS or DUPLICATED. Bank lines are
+    aggregated per reference before the join."""
+    eligible = (F.col("status") == "BOOKED") & (F.col("direction") == "CREDIT") & (F.col("currency") == "EUR")
+    lines = bank.filter(eligible & F.col("payment_reference").isNotNull()).groupBy("payment_reference").agg(
+        F.count(F.lit(1)).cast("int").alias("matched_lines"), F.sum("amount_minor").alias("matched_minor"))
+    j = expected.select("settlement_id", "payment_reference", F.col("amount_minor").alias("expected_minor")).join(
+        lines, "payment_reference", "left")
+    n = F.coalesce(F.col("matched_lines"), F.lit(0))
+    status = (
+        F.when(n == 0, F.lit("MISSING"))
+        .when(n > 1, F.lit("DUPLICATED"))
+        .when(~F.col("matched_minor").eqNullSafe(F.col("expected_minor")), F.lit("AMOUNT_DIFFERS"))
+        .otherwise(F.lit("MATCHED"))
+    )
+    return j.select("settlement_id", "payment_reference", "expected_minor", n.cast("int").alias("matched_lines"),
+                    "matched_minor", status.alias("status"))

@@ -72,3 +72,10 @@ def settlement_journals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journal lines for each paid settlement."""
     return R.post_settlement_journals(ReconciliationModel(spark, source_dir).sources.current("settlements"),
                                       POSTING_DELAY_DAYS)
+
+
+def receipt_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected bank receipts of paid settlements matched with the booked bank credits."""
+    m = ReconciliationModel(spark, source_dir)
+    expected = R.expected_bank_receipts(m.sources.current("settlements"), BANK_DELAY_DAYS)
+    return R.match_expected_receipts(expected, m.sources.current("statement_transactions"))

@@ -100,3 +100,23 @@ FROM sched s JOIN cur_products p USING (product_id)""").replace(
     "WHERE make_date(year(m), month(m), least(day(d0), min_last)) BETWEEN", "WHERE s.invoice_date BETWEEN").replace(
     "AND (cancel IS NULL OR make_date(year(m), month(m), least(day(d0), min_last)) <= cancel)",
     "AND (s.cancel IS NULL OR s.invoice_date <= s.cancel)")
+
+EVENT_POSTING_REJECTIONS_SQL = _with(CURRENT, RATES, VALUED) + """
+SELECT financial_event_id,
+  CASE WHEN event_type IS NULL OR event_type NOT IN ('CAPTURE', 'REFUND', 'CHARGEBACK') THEN 'UNKNOWN_EVENT_TYPE'
+       WHEN amount_minor IS NULL THEN 'MISSING_AMOUNT' ELSE 'MISSING_RATE' END AS reason
+FROM valued
+WHERE event_type IS NULL OR event_type NOT IN ('CAPTURE', 'REFUND', 'CHARGEBACK') OR amount_minor IS NULL OR r8 IS NULL
+"""
+
+EXPECTED_RECEIPT_MATCHING_SQL = _with(CURRENT) + """
+, e AS (SELECT settlement_id, bank_reference AS payment_reference, net_payout_minor AS expected_minor
+  FROM cur_settlements WHERE status = 'PAID'),
+b AS (SELECT payment_reference, count(*) AS n, sum(amount_minor) AS amt FROM cur_bank
+  WHERE status = 'BOOKED' AND direction = 'CREDIT' AND currency = 'EUR' AND payment_reference IS NOT NULL GROUP BY 1)
+SELECT e.settlement_id, e.payment_reference, e.expected_minor, coalesce(b.n, 0)::INTEGER AS matched_lines,
+  b.amt AS matched_minor,
+  CASE WHEN coalesce(b.n, 0) = 0 THEN 'MISSING' WHEN b.n > 1 THEN 'DUPLICATED'
+       WHEN b.amt IS DISTINCT FROM e.expected_minor THEN 'AMOUNT_DIFFERS' ELSE 'MATCHED' END AS status
+FROM e LEFT JOIN b ON b.payment_reference = e.payment_reference
+"""
