@@ -12,6 +12,8 @@ broadcast when a counted bound allows it, so the events are never shuffled.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,20 +25,21 @@ from tieout.operators.staging import signed
 CALENDAR_BROADCAST_ROWS = 2_000_000
 
 
-def rate_calendar(staged_fx: DataFrame) -> DataFrame:
-    """One row per (currency, day) from a currency's first rate date to the table's last.
+def rate_calendar(staged_fx: DataFrame, table_end: date) -> DataFrame:
+    """One row per (currency, day) from a currency's first rate date to ``table_end``, the
+    last rate date of the table.
 
     Columns: currency, lookup_date, reference_fx_rate_date, reference_fx_rate.
     A repeated (rate_date, currency) keeps its largest rate.
     """
     rates = staged_fx.groupBy("currency", "rate_date").agg(F.max("eur_per_unit").alias("eur_per_unit"))
     by_currency = Window.partitionBy("currency").orderBy("rate_date")
-    table_end = F.max("rate_date").over(Window.partitionBy())
     spans = rates.select(
         "currency",
         "rate_date",
         "eur_per_unit",
-        F.coalesce(F.date_sub(F.lead("rate_date").over(by_currency), 1), table_end).alias("valid_to"),
+        F.coalesce(F.date_sub(F.lead("rate_date").over(by_currency), 1), F.lit(table_end.isoformat()).cast("date")
+                   ).alias("valid_to"),
     )
     return spans.select(
         "currency",
@@ -68,14 +71,15 @@ def value_events_asof(staged_events: DataFrame, staged_fx: DataFrame,
     to an older rate). Without any eligible row all rate columns are NULL.
     """
     end, bound = calendar_bounds(staged_fx)
-    calendar = rate_calendar(staged_fx)
-    if 0 < bound <= broadcast_rows:
-        calendar = F.broadcast(calendar)
     if end is None:
+        end = date(1970, 1, 1)
         lookup = F.lit(None).cast("date")
     else:
         end_lit = F.lit(end.isoformat()).cast("date")
         lookup = F.when(F.col("event_date") > end_lit, end_lit).otherwise(F.col("event_date"))
+    calendar = rate_calendar(staged_fx, end)
+    if 0 < bound <= broadcast_rows:
+        calendar = F.broadcast(calendar)
     ev = staged_events.withColumn("_lookup_date", lookup)
     joined = ev.join(
         calendar,

@@ -63,6 +63,14 @@ FRESHNESS_CHECK_TIME = datetime(2026, 2, 14, 12, 0, 0)
 ALL_TABLES = [s.name for s in SOURCE_TABLES] + ["fx_rates"]
 
 
+def _fanned(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY) -> ReconciliationModel:
+    """A model whose valued events are written once, for checks over the exception queue
+    or the daily mart, which read them along many paths."""
+    m = ReconciliationModel(spark, source_dir, policy)
+    m.materialize(("valued_events",))
+    return m
+
+
 def _table_rows(sources: SourceSet, name: str) -> DataFrame:
     """Current rows of a source table; every row of the rate table."""
     return sources.fx_rates if name == "fx_rates" else sources.current(name)
@@ -179,7 +187,7 @@ def invariant_rules(m: ReconciliationModel) -> list:
 
 def invariants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recomputed row formulas: violations per rule (0 everywhere for a consistent build)."""
-    return Q.check_invariants(invariant_rules(ReconciliationModel(spark, source_dir)))
+    return Q.check_invariants(invariant_rules(_fanned(spark, source_dir)))
 
 
 def asof_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +198,7 @@ def asof_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exception_policy_violations(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Exceptions whose status, severity, age or amount break the policy (none when correct)."""
-    return Q.check_exception_policy(ReconciliationModel(spark, source_dir, policy).exceptions, EXCEPTION_CODES, policy)
+    return Q.check_exception_policy(_fanned(spark, source_dir, policy).exceptions, EXCEPTION_CODES, policy)
 
 
 def conservation_checks(m: ReconciliationModel) -> list:
@@ -210,7 +218,7 @@ def conservation_checks(m: ReconciliationModel) -> list:
 
 def conservation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice, capture and exception counts and valued EUR carried into the daily mart."""
-    return Q.scalar_checks(conservation_checks(ReconciliationModel(spark, source_dir)))
+    return Q.scalar_checks(conservation_checks(_fanned(spark, source_dir)))
 
 
 def clean_close_checks(m: ReconciliationModel) -> list:
@@ -238,12 +246,12 @@ def clean_close_checks(m: ReconciliationModel) -> list:
 
 def clean_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """The publication gate of a clean close: every check must pass (NULL fails)."""
-    return Q.gate_checks(clean_close_checks(ReconciliationModel(spark, source_dir)))
+    return Q.gate_checks(clean_close_checks(_fanned(spark, source_dir)))
 
 
 def coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which exception codes fired, which expected codes never did, and unexpected ones."""
-    return Q.control_coverage(spark, ReconciliationModel(spark, source_dir).exceptions, EXCEPTION_CODES)
+    return Q.control_coverage(spark, _fanned(spark, source_dir).exceptions, EXCEPTION_CODES)
 
 
 __all__ = [

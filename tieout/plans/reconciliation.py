@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators import kpis
+from tieout.operators.controls import control_by_name
 from tieout.plans.model import ReconciliationModel
 from tieout.policy import DEFAULT_POLICY, Policy
 
 
-def model(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY) -> ReconciliationModel:
-    return ReconciliationModel(spark, source_dir, policy)
+# Valued events feed the lifecycle, the invoice summary, settlement and ledger matching and
+# every event control; jobs that fan out from them write them once first.
+FAN_OUT_HUBS = ("valued_events",)
+
+
+def model(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY,
+          hubs: tuple[str, ...] = ()) -> ReconciliationModel:
+    m = ReconciliationModel(spark, source_dir, policy)
+    if hubs:
+        m.materialize(hubs)
+    return m
 
 
 # ------------------------------------------------------------------ staging and valuation
@@ -117,7 +127,7 @@ def settlement_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """One reconciliation row per capture with its control flags."""
-    return model(spark, source_dir).payment_fact
+    return model(spark, source_dir, hubs=FAN_OUT_HUBS).payment_fact
 
 
 def settlement_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,7 +143,11 @@ def settlement_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 # ------------------------------------------------------------------ controls
 
 def _control(spark: SparkSession, source_dir: str, name: str, columns: list[str]) -> DataFrame:
-    return model(spark, source_dir).control(name).select(*columns)
+    m = ReconciliationModel(spark, source_dir)
+    kind, _ = control_by_name(name)
+    if kind == "event":
+        m.materialize(FAN_OUT_HUBS)
+    return m.control(name).select(*columns)
 
 
 _STATUS = ["exception_status", "severity"]
@@ -261,19 +275,19 @@ def fx_rate_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exception_queue(spark: SparkSession, source_dir: str) -> DataFrame:
     """All exceptions of all controls in the twenty-column schema."""
-    return model(spark, source_dir).exceptions
+    return model(spark, source_dir, hubs=FAN_OUT_HUBS).exceptions
 
 
 # ------------------------------------------------------------------ KPIs and reports
 
 def exception_capture_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exceptions attributed to the captures they concern."""
-    return model(spark, source_dir).links
+    return model(spark, source_dir, hubs=FAN_OUT_HUBS).links
 
 
 def capture_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each capture with its linked exception counts and reconciliation status."""
-    return model(spark, source_dir).classified.select(
+    return model(spark, source_dir, hubs=FAN_OUT_HUBS).classified.select(
         "capture_id", "invoice_id", "capture_date", "product_id", "capture_currency", "capture_amount_eur",
         "linked_exception_count", "pending_exception_count", "open_break_exception_count",
         "resolved_exception_count", "excluded_exception_count", "critical_exception_count",
@@ -287,29 +301,29 @@ def invoice_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily capture KPIs per capture date, product and currency."""
-    return model(spark, source_dir).payment_daily
+    return model(spark, source_dir, hubs=FAN_OUT_HUBS).payment_daily
 
 
 def exception_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily exception KPIs per business date, product and currency."""
-    return model(spark, source_dir).exception_daily
+    return model(spark, source_dir, hubs=FAN_OUT_HUBS).exception_daily
 
 
 def finance_daily_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily finance mart."""
-    return model(spark, source_dir).finance_daily
+    return model(spark, source_dir, hubs=FAN_OUT_HUBS).finance_daily
 
 
 def daily_report_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sheet of the finance report."""
-    return kpis.daily_report(model(spark, source_dir).finance_daily)
+    return kpis.daily_report(model(spark, source_dir, hubs=FAN_OUT_HUBS).finance_daily)
 
 
 def exception_report_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exception sheet of the finance report."""
-    return kpis.exception_report(model(spark, source_dir).exceptions)
+    return kpis.exception_report(model(spark, source_dir, hubs=FAN_OUT_HUBS).exceptions)
 
 
 def exception_code_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exception counts and amounts by code, status and severity."""
-    return kpis.exception_summary(model(spark, source_dir).exceptions)
+    return kpis.exception_summary(model(spark, source_dir, hubs=FAN_OUT_HUBS).exceptions)
