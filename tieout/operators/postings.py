@@ -3,7 +3,7 @@
 These produce what a billing system, a payment processor, a bank and a ledger
 are expected to record, so their real records can be reconciled against them:
 invoice schedules and prices, PSP settlement items and daily payouts, expected
-bank receipts, and balanced journal entries. Parameters that vary by contract
+bank receipts, and balanced journal entries. Parameters that vary by agreement
 (spread, fees, delays, tax rate) are arguments.
 """
 

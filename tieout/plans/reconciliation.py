@@ -20,6 +20,9 @@ from tieout.policy import DEFAULT_POLICY, Policy
 # Valued events feed the lifecycle, the invoice summary, settlement and ledger matching and
 # every event control; jobs that fan out from them write them once first.
 FAN_OUT_HUBS = ("valued_events",)
+# The event context feeds the event controls, the payment fact and the capture links; jobs
+# that need all three (links, capture statuses, daily KPIs, the report) write it too.
+MART_HUBS = ("valued_events", "event_base")
 
 
 def model(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY,
@@ -282,12 +285,12 @@ def exception_queue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exception_capture_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exceptions attributed to the captures they concern."""
-    return model(spark, source_dir, hubs=FAN_OUT_HUBS).links
+    return model(spark, source_dir, hubs=MART_HUBS).links
 
 
 def capture_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each capture with its linked exception counts and reconciliation status."""
-    return model(spark, source_dir, hubs=FAN_OUT_HUBS).classified.select(
+    return model(spark, source_dir, hubs=MART_HUBS).classified.select(
         "capture_id", "invoice_id", "capture_date", "product_id", "capture_currency", "capture_amount_eur",
         "linked_exception_count", "pending_exception_count", "open_break_exception_count",
         "resolved_exception_count", "excluded_exception_count", "critical_exception_count",
@@ -301,7 +304,7 @@ def invoice_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily capture KPIs per capture date, product and currency."""
-    return model(spark, source_dir, hubs=FAN_OUT_HUBS).payment_daily
+    return model(spark, source_dir, hubs=MART_HUBS).payment_daily
 
 
 def exception_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,12 +314,12 @@ def exception_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def finance_daily_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily finance mart."""
-    return model(spark, source_dir, hubs=FAN_OUT_HUBS).finance_daily
+    return model(spark, source_dir, hubs=MART_HUBS).finance_daily
 
 
 def daily_report_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sheet of the finance report."""
-    return kpis.daily_report(model(spark, source_dir, hubs=FAN_OUT_HUBS).finance_daily)
+    return kpis.daily_report(model(spark, source_dir, hubs=MART_HUBS).finance_daily)
 
 
 def exception_report_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
