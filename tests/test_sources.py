@@ -137,3 +137,20 @@ def test_rejected_batch_loads_none_of_its_rows(spark):
               for r in delivery.verify_delivery(SourceSet(spark, src)).collect()}
     assert status[("B2", "financial_events")] == "COUNT_MISMATCH"
     assert spark.read.parquet(f"{version}/financial_events").select(F.collect_list("financial_event_id")).first()[0] == ["E1"]
+
+
+def test_extract_delivery_folder_is_verified_against_its_manifest(spark):
+    from tieout.sources import extract_delivery, manifest
+
+    rows = [row("invoices", invoice_id=f"I{i}", invoice_status="OPEN") for i in range(3)]
+    run_dir = tempfile.mkdtemp(prefix="delivery-") + "/run"
+    files = manifest.build_manifest(spark, {"invoices": _df(spark, "invoices", rows)}, run_dir)
+    extract_delivery.write_manifest(spark, run_dir, "r1", files)
+    got = {r["source_table"]: r["status"] for r in extract_delivery.verify_extract_delivery(spark, run_dir).collect()}
+    assert got == {"invoices": "OK"}
+    # a manifest that declares one row more than delivered, made up for the test
+    wrong = tempfile.mkdtemp(prefix="delivery-") + "/run"
+    files = manifest.build_manifest(spark, {"invoices": _df(spark, "invoices", rows)}, wrong)
+    extract_delivery.write_manifest(spark, wrong, "r2", files.withColumn("file_rows", F.col("file_rows") + 1))
+    got = {r["source_table"]: r["status"] for r in extract_delivery.verify_extract_delivery(spark, wrong).collect()}
+    assert got == {"invoices": "COUNT_MISMATCH"}
