@@ -196,8 +196,8 @@ def post_settlement_journals(settlements: DataFrame, delay_days: int = 1) -> Dat
 
 __all__ = [
     "JOURNAL_COLUMNS", "MONTHS_PER_STEP", "batch_payouts", "billing_schedule", "expected_bank_receipts",
-    "post_event_journals", "post_settlement_journals", "price_invoices", "price_settlement_items",
-    "rejected_event_postings",
+    "match_expected_receipts", "post_event_journals", "post_settlement_journals", "price_invoices",
+    "price_settlement_items", "rejected_event_postings",
 ]
 
 
