@@ -180,14 +180,15 @@ def check_asof(valued_events: DataFrame, staged_fx: DataFrame) -> DataFrame:
     The check runs on distinct (currency, event date, rate date) triples, which are
     bounded by currencies x days, against the small rate table; only the violating
     triples are joined back to the events, so the events are scanned once and never
-    range-joined.
+    range-joined. Join strategies are left to the planner, which broadcasts a side only
+    when its measured size is small.
     """
     triples = valued_events.select(
         "currency", "event_date", F.col("reference_fx_rate_date").alias("ref_date")
     ).filter(F.col("event_date").isNotNull()).distinct()
     rates = staged_fx.select(F.col("currency").alias("_ccy"), F.col("rate_date").alias("_rate_date")).distinct()
     later = triples.join(
-        F.broadcast(rates),
+        rates,
         (triples["currency"] == rates["_ccy"])
         & (rates["_rate_date"] <= triples["event_date"])
         & (triples["ref_date"].isNull() | (rates["_rate_date"] > triples["ref_date"])),
@@ -197,7 +198,7 @@ def check_asof(valued_events: DataFrame, staged_fx: DataFrame) -> DataFrame:
     bad = later.unionByName(future)
     ev = valued_events.select("financial_event_id", "currency", "event_date", "reference_fx_rate_date")
     j = ev.join(
-        F.broadcast(bad),
+        bad,
         ev["currency"].eqNullSafe(bad["currency"]) & (ev["event_date"] == bad["event_date"])
         & ev["reference_fx_rate_date"].eqNullSafe(bad["ref_date"]),
         "inner",
