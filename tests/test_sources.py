@@ -154,3 +154,21 @@ def test_extract_delivery_folder_is_verified_against_its_manifest(spark):
     extract_delivery.write_manifest(spark, wrong, "r2", files.withColumn("file_rows", F.col("file_rows") + 1))
     got = {r["source_table"]: r["status"] for r in extract_delivery.verify_extract_delivery(spark, wrong).collect()}
     assert got == {"invoices": "COUNT_MISMATCH"}
+
+
+def test_extract_delivery_load_is_idempotent(spark):
+    from tieout.sources import extract_delivery, manifest
+
+    t1 = dt.datetime(2026, 1, 3, 4, 5, 6)
+    events = [row("financial_events", financial_event_id=f"E{i}", amount_minor=i, event_at=t1) for i in range(4)]
+    invoices = [row("invoices", invoice_id="I1", invoice_status="PAID", total_minor=10)]
+    run_dir = tempfile.mkdtemp(prefix="delivery-") + "/run"
+    tables = {"financial_events": _df(spark, "financial_events", events), "invoices": _df(spark, "invoices", invoices)}
+    extract_delivery.write_manifest(spark, run_dir, "20260103-00", manifest.build_manifest(spark, tables, run_dir))
+    root = tempfile.mkdtemp(prefix="loaded-")
+    first, _ = extract_delivery.load_extract_delivery(spark, run_dir, None, f"{root}/a", t1)
+    once = {n: spark.read.parquet(f"{first}/{n}") for n in tables}
+    assert {r["_batch_id"] for r in once["financial_events"].collect()} == {"INGEST-20260103-00"}
+    second, _ = extract_delivery.load_extract_delivery(spark, run_dir, once, f"{root}/b", t1)
+    for n in tables:
+        assert sorted(map(tuple, once[n].collect())) == sorted(map(tuple, spark.read.parquet(f"{second}/{n}").collect()))
