@@ -112,7 +112,11 @@ class ReconciliationModel:
     @cached_property
     def event_base(self) -> DataFrame:
         settled_and_posted = matching.match_events_to_ledger(self.event_settlements, self.ledger)
-        return facts.event_context(settled_and_posted, self.lifecycle, self.invoice_base)
+        return facts.event_context(settled_and_posted, self.lifecycle, self.invoice_base, self.follow_ups)
+
+    @cached_property
+    def follow_ups(self) -> DataFrame:
+        return facts.known_follow_ups(self.valued_events)
 
     @cached_property
     def payment_fact(self) -> DataFrame:
@@ -137,7 +141,7 @@ class ReconciliationModel:
     # ---------------------------------------------------------- KPIs
     @cached_property
     def links(self) -> DataFrame:
-        return kpis.link_exceptions_to_captures(self.exceptions, self.payment_fact, self.event_base)
+        return kpis.link_exceptions_to_captures(self.exceptions, self.payment_fact, self.follow_ups)
 
     @cached_property
     def classified(self) -> DataFrame:

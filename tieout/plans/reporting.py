@@ -41,7 +41,7 @@ def build_marts(m: ReconciliationModel, target_root: str) -> tuple[str, dict[str
     payment = w.write("payment_reconciliation_fact", m.payment_fact)
     settlement = w.write("settlement_reconciliation_fact", m.settlement_fact)
     exceptions = w.write("exception_queue", m.exceptions)
-    links = kpis.link_exceptions_to_captures(exceptions, payment, m.event_base)
+    links = kpis.link_exceptions_to_captures(exceptions, payment, m.follow_ups)
     classified = kpis.classify_captures(payment, links)
     daily = kpis.finance_daily(
         kpis.invoice_daily(m.invoice_summary, m.policy), kpis.payment_daily(classified, m.policy),
