@@ -516,3 +516,41 @@ QUERY_SQL: dict[str, str] = {
     "unbalanced_settlement_journal": UNBALANCED_SETTLEMENT_JOURNAL_SQL,
     "invoice_daily": INVOICE_DAILY_SQL,
 }
+
+# Every control's SQL with the code it raises, stacked: the exception queue's code, status,
+# severity and amount per entity.
+_CONTROL_CODES = [
+    ("MISSING_CAPTURE", MISSING_CAPTURE_SQL), ("CAPTURE_AMOUNT_MISMATCH", CAPTURE_AMOUNT_MISMATCH_SQL),
+    ("DUPLICATE_CAPTURE", DUPLICATE_CAPTURE_SQL), ("INVALID_REFUND", INVALID_REFUND_SQL),
+    ("OVER_REFUND", OVER_REFUND_SQL), ("MISSING_SETTLEMENT", MISSING_SETTLEMENT_SQL),
+    ("LATE_SETTLEMENT", LATE_SETTLEMENT_SQL), ("UNMAPPED_PRODUCT", UNMAPPED_PRODUCT_SQL),
+    ("MISSING_LEDGER_POSTING", MISSING_EVENT_POSTING_SQL), ("LEDGER_AMOUNT_MISMATCH", EVENT_LEDGER_MISMATCH_SQL),
+    ("UNBALANCED_JOURNAL", UNBALANCED_EVENT_JOURNAL_SQL), ("SETTLEMENT_TOTAL_MISMATCH", SETTLEMENT_TOTAL_MISMATCH_SQL),
+    ("MISSING_BANK_RECEIPT", MISSING_BANK_RECEIPT_SQL), ("BANK_AMOUNT_MISMATCH", BANK_AMOUNT_MISMATCH_SQL),
+    ("MISSING_LEDGER_POSTING", MISSING_SETTLEMENT_POSTING_SQL), ("LEDGER_AMOUNT_MISMATCH", SETTLEMENT_LEDGER_MISMATCH_SQL),
+    ("UNBALANCED_JOURNAL", UNBALANCED_SETTLEMENT_JOURNAL_SQL), ("FX_RATE_OUTLIER", FX_RATE_OUTLIER_SQL),
+]
+_ALL_EXCEPTIONS = " UNION ALL ".join(
+    f"SELECT '{code}' AS exception_code, exception_status, severity, exception_amount_eur FROM ({sql.strip()})"
+    for code, sql in _CONTROL_CODES
+) + (" UNION ALL SELECT 'MISSING_FX_RATE', exception_status, severity, NULL::DECIMAL(18,2) FROM ("
+     + MISSING_FX_RATE_SQL.strip() + ")")
+
+EXCEPTION_SUMMARY_SQL = f"""
+SELECT exception_code, exception_status, severity, count(*)::BIGINT AS exception_count,
+  coalesce(sum(exception_amount_eur), 0)::DECIMAL(18,2) AS exception_amount_eur
+FROM ({_ALL_EXCEPTIONS}) GROUP BY 1, 2, 3
+"""
+
+# Codes every control can raise, each COVERED when it fired and NOT_FIRED otherwise.
+CONTROL_COVERAGE_SQL = """
+WITH expected(exception_code) AS (VALUES ('MISSING_CAPTURE'), ('CAPTURE_AMOUNT_MISMATCH'), ('DUPLICATE_CAPTURE'),
+  ('INVALID_REFUND'), ('OVER_REFUND'), ('MISSING_SETTLEMENT'), ('LATE_SETTLEMENT'), ('SETTLEMENT_TOTAL_MISMATCH'),
+  ('MISSING_BANK_RECEIPT'), ('BANK_AMOUNT_MISMATCH'), ('MISSING_LEDGER_POSTING'), ('LEDGER_AMOUNT_MISMATCH'),
+  ('UNBALANCED_JOURNAL'), ('MISSING_FX_RATE'), ('FX_RATE_OUTLIER'), ('UNMAPPED_PRODUCT')),
+fired AS (SELECT exception_code, count(*) AS n FROM (""" + _ALL_EXCEPTIONS + """) GROUP BY 1)
+SELECT coalesce(e.exception_code, f.exception_code) AS exception_code, e.exception_code IS NOT NULL AS expected,
+  coalesce(f.n, 0)::BIGINT AS fired_rows,
+  CASE WHEN e.exception_code IS NULL THEN 'UNEXPECTED' WHEN f.n IS NULL THEN 'NOT_FIRED' ELSE 'COVERED' END AS coverage
+FROM expected e FULL OUTER JOIN fired f ON e.exception_code = f.exception_code
+"""
