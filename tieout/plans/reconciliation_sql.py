@@ -554,3 +554,89 @@ SELECT coalesce(e.exception_code, f.exception_code) AS exception_code, e.excepti
   CASE WHEN e.exception_code IS NULL THEN 'UNEXPECTED' WHEN f.n IS NULL THEN 'NOT_FIRED' ELSE 'COVERED' END AS coverage
 FROM expected e FULL OUTER JOIN fired f ON e.exception_code = f.exception_code
 """
+
+# The full queue: each control's rows with their entity's product, currency and lineage.
+# (code, entity type, control source, SQL, columns that SQL provides beyond entity_id,
+# business_date, exception_status and severity)
+_QUEUE_BRANCHES = [
+    ("MISSING_CAPTURE", "INVOICE", "invoice_payment_summary", MISSING_CAPTURE_SQL, ("amt", "obs", "exp", "diff")),
+    ("CAPTURE_AMOUNT_MISMATCH", "CAPTURE", "payment_reconciliation_fact", CAPTURE_AMOUNT_MISMATCH_SQL,
+     ("amt", "obs", "exp", "diff")),
+    ("DUPLICATE_CAPTURE", "INVOICE", "invoice_payment_summary", DUPLICATE_CAPTURE_SQL, ("amt", "obs", "exp", "diff")),
+    ("INVALID_REFUND", "FINANCIAL_EVENT", "financial_event_reference", INVALID_REFUND_SQL, ("amt", "obs", "exp", "diff")),
+    ("OVER_REFUND", "CAPTURE", "capture_lifecycle", OVER_REFUND_SQL, ("amt", "obs", "exp", "diff")),
+    ("MISSING_SETTLEMENT", "FINANCIAL_EVENT", "financial_event_settlement_mapping", MISSING_SETTLEMENT_SQL,
+     ("amt", "age")),
+    ("LATE_SETTLEMENT", "FINANCIAL_EVENT", "financial_event_settlement_mapping", LATE_SETTLEMENT_SQL, ("amt", "age")),
+    ("UNMAPPED_PRODUCT", "INVOICE", "invoice_product_mapping", UNMAPPED_PRODUCT_SQL, ("amt",)),
+    ("MISSING_LEDGER_POSTING", "FINANCIAL_EVENT", "financial_event_accounting_context", MISSING_EVENT_POSTING_SQL,
+     ("amt", "exp")),
+    ("LEDGER_AMOUNT_MISMATCH", "FINANCIAL_EVENT", "financial_event_accounting_context", EVENT_LEDGER_MISMATCH_SQL,
+     ("amt", "exp")),
+    ("UNBALANCED_JOURNAL", "FINANCIAL_EVENT", "financial_event_accounting_context", UNBALANCED_EVENT_JOURNAL_SQL,
+     ("amt", "diff")),
+    ("SETTLEMENT_TOTAL_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact", SETTLEMENT_TOTAL_MISMATCH_SQL,
+     ("amt",)),
+    ("MISSING_BANK_RECEIPT", "SETTLEMENT", "settlement_reconciliation_fact", MISSING_BANK_RECEIPT_SQL,
+     ("amt", "exp", "age")),
+    ("BANK_AMOUNT_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact", BANK_AMOUNT_MISMATCH_SQL,
+     ("amt", "obs", "exp", "diff", "age")),
+    ("MISSING_LEDGER_POSTING", "SETTLEMENT", "settlement_reconciliation_fact", MISSING_SETTLEMENT_POSTING_SQL,
+     ("amt", "exp")),
+    ("LEDGER_AMOUNT_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact", SETTLEMENT_LEDGER_MISMATCH_SQL,
+     ("amt",)),
+    ("UNBALANCED_JOURNAL", "SETTLEMENT", "settlement_reconciliation_fact", UNBALANCED_SETTLEMENT_JOURNAL_SQL,
+     ("amt", "diff")),
+    ("MISSING_FX_RATE", "FINANCIAL_EVENT", "reference_fx_enrichment", MISSING_FX_RATE_SQL, ()),
+    ("FX_RATE_OUTLIER", "FINANCIAL_EVENT", "financial_event_settlement_mapping", FX_RATE_OUTLIER_SQL, ("amt",)),
+]
+_QUEUE_VALUES = {"amt": "exception_amount_eur", "obs": "observed_amount_eur", "exp": "expected_amount_eur",
+                 "diff": "difference_amount_eur"}
+
+
+def _queue_branch(code: str, entity: str, source: str, sql: str, cols: tuple[str, ...]) -> str:
+    money = {name: (f"c.{name}" if key in cols else "NULL::DECIMAL(18,2)") + f" AS {name}"
+             for key, name in _QUEUE_VALUES.items()}
+    age = "c.age_days::INTEGER" if "age" in cols else "NULL::INTEGER"
+    ctx = {"INVOICE": "inv_ctx", "CAPTURE": "ev_ctx", "FINANCIAL_EVENT": "ev_ctx", "SETTLEMENT": "st_ctx"}[entity]
+    return f"""
+SELECT '{code}:{entity}:' || c.entity_id AS exception_id, '{code}' AS exception_code, c.exception_status, c.severity,
+  '{entity}' AS entity_type, c.entity_id, c.business_date, DATE '2026-01-31' AS as_of_date, x.product_id,
+  x.product_name, x.product_family, x.currency, {money["exception_amount_eur"]}, {age} AS age_days,
+  {money["observed_amount_eur"]}, {money["expected_amount_eur"]}, {money["difference_amount_eur"]},
+  '{source}' AS control_source, x._loaded_at, x._batch_id
+FROM ({sql.strip()}) c JOIN {ctx} x ON x.id = c.entity_id"""
+
+
+_QUEUE_CONTEXT = _with(CURRENT) + """
+, inv_ctx AS (SELECT i.invoice_id AS id, i.product_id, p.product_name, p.product_family, i.currency, i._loaded_at,
+  i._batch_id FROM cur_invoices i LEFT JOIN cur_products p ON p.product_id = i.product_id),
+ev_ctx AS (SELECT e.financial_event_id AS id, i.product_id, p.product_name, p.product_family, e.currency, e._loaded_at,
+  e._batch_id FROM cur_events e LEFT JOIN cur_invoices i ON i.invoice_id = e.invoice_id
+  LEFT JOIN cur_products p ON p.product_id = i.product_id),
+st_ctx AS (SELECT settlement_id AS id, NULL::VARCHAR AS product_id, NULL::VARCHAR AS product_name,
+  NULL::VARCHAR AS product_family, settlement_currency AS currency, _loaded_at, _batch_id FROM cur_settlements)
+"""
+
+EXCEPTION_QUEUE_SQL = _QUEUE_CONTEXT + " UNION ALL ".join(_queue_branch(*b) for b in _QUEUE_BRANCHES)
+
+EXCEPTION_REPORT_SQL = f"""
+SELECT exception_id, exception_code, exception_status, severity, entity_type, entity_id, business_date, product_id,
+  product_name, currency, exception_amount_eur, age_days, observed_amount_eur, expected_amount_eur,
+  difference_amount_eur, control_source
+FROM ({EXCEPTION_QUEUE_SQL})
+"""
+
+EXCEPTION_DAILY_SQL = f"""
+SELECT business_date, product_id, currency, count(*)::INTEGER AS exception_count,
+  count(*) FILTER (WHERE exception_status = 'PENDING')::INTEGER AS pending_exception_count,
+  count(*) FILTER (WHERE exception_status = 'OPEN_BREAK')::INTEGER AS open_break_exception_count,
+  count(*) FILTER (WHERE exception_status = 'RESOLVED')::INTEGER AS resolved_exception_count,
+  count(*) FILTER (WHERE severity = 'CRITICAL')::INTEGER AS critical_exception_count,
+  count(*) FILTER (WHERE severity = 'WARNING')::INTEGER AS warning_exception_count,
+  count(*) FILTER (WHERE severity = 'INFO')::INTEGER AS info_exception_count,
+  sum(exception_amount_eur)::DECIMAL(18,2) AS gross_exception_amount_eur,
+  sum(exception_amount_eur) FILTER (WHERE exception_status = 'OPEN_BREAK')::DECIMAL(18,2) AS open_break_exception_amount_eur,
+  sum(exception_amount_eur) FILTER (WHERE exception_status = 'PENDING')::DECIMAL(18,2) AS pending_exception_amount_eur
+FROM ({EXCEPTION_QUEUE_SQL}) WHERE business_date <= DATE '2026-01-31' GROUP BY 1, 2, 3
+"""
