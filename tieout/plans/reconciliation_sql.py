@@ -640,3 +640,129 @@ SELECT business_date, product_id, currency, count(*)::INTEGER AS exception_count
   sum(exception_amount_eur) FILTER (WHERE exception_status = 'PENDING')::DECIMAL(18,2) AS pending_exception_amount_eur
 FROM ({EXCEPTION_QUEUE_SQL}) WHERE business_date <= DATE '2026-01-31' GROUP BY 1, 2, 3
 """
+
+# Captures classified by the distinct exceptions linked to them through the capture itself,
+# its invoice, its own or follow-up events and its single settlement.
+_CLASSIFIED = _with(CURRENT, RATES, VALUED, EVENT_ITEMS) + f"""
+, queue AS (SELECT * FROM ({EXCEPTION_QUEUE_SQL.strip()})),
+life AS (SELECT * FROM ({CAPTURE_LIFECYCLE_SQL.strip()})),
+caps AS (SELECT v.financial_event_id AS capture_id, v.invoice_id, v.event_date AS capture_date,
+  v.currency AS capture_currency, i.product_id, ei.settlement_id
+  FROM valued v LEFT JOIN cur_invoices i ON i.invoice_id = v.invoice_id LEFT JOIN ev_items ei USING (financial_event_id)
+  WHERE v.event_type = 'CAPTURE'),
+fu AS (SELECT financial_event_id, original_capture_id FROM valued
+  WHERE event_type IN ('REFUND', 'CHARGEBACK')
+    AND original_capture_id IN (SELECT financial_event_id FROM cur_events WHERE event_type = 'CAPTURE')),
+links AS (
+  SELECT c.capture_id, q.exception_id, q.exception_status, q.severity FROM caps c
+    JOIN queue q ON q.entity_type = 'CAPTURE' AND q.entity_id = c.capture_id
+  UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity FROM caps c
+    JOIN queue q ON q.entity_type = 'FINANCIAL_EVENT' AND q.entity_id = c.capture_id
+  UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity FROM caps c
+    JOIN queue q ON q.entity_type = 'INVOICE' AND q.entity_id = c.invoice_id
+  UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity FROM caps c
+    JOIN queue q ON q.entity_type = 'SETTLEMENT' AND q.entity_id = c.settlement_id
+  UNION ALL SELECT f.original_capture_id, q.exception_id, q.exception_status, q.severity FROM fu f
+    JOIN queue q ON q.entity_type = 'FINANCIAL_EVENT' AND q.entity_id = f.financial_event_id),
+cls AS (SELECT capture_id, count(DISTINCT exception_id) AS n,
+  count(DISTINCT exception_id) FILTER (WHERE exception_status = 'PENDING') AS pending,
+  count(DISTINCT exception_id) FILTER (WHERE exception_status = 'OPEN_BREAK') AS open_break,
+  count(DISTINCT exception_id) FILTER (WHERE exception_status = 'RESOLVED') AS resolved,
+  count(DISTINCT exception_id) FILTER (WHERE exception_status = 'EXCLUDED') AS excluded,
+  count(DISTINCT exception_id) FILTER (WHERE severity = 'CRITICAL') AS critical
+  FROM links GROUP BY 1),
+classified AS (SELECT c.*, l.capture_amount, l.capture_amount_eur, l.refund_amount, l.refund_amount_eur,
+  l.chargeback_amount, l.chargeback_amount_eur, l.net_capture_amount, l.net_capture_amount_eur,
+  coalesce(k.n, 0)::INTEGER AS linked_exception_count, coalesce(k.pending, 0)::INTEGER AS pending_exception_count,
+  coalesce(k.open_break, 0)::INTEGER AS open_break_exception_count,
+  coalesce(k.resolved, 0)::INTEGER AS resolved_exception_count,
+  coalesce(k.excluded, 0)::INTEGER AS excluded_exception_count,
+  coalesce(k.critical, 0)::INTEGER AS critical_exception_count,
+  CASE WHEN coalesce(k.excluded, 0) > 0 THEN 'EXCLUDED' WHEN coalesce(k.open_break, 0) > 0 THEN 'OPEN_BREAK'
+       WHEN coalesce(k.pending, 0) > 0 THEN 'PENDING' ELSE 'RECONCILED' END AS capture_reconciliation_status
+  FROM caps c JOIN life l USING (capture_id) LEFT JOIN cls k USING (capture_id))
+"""
+
+CAPTURE_RECONCILIATION_STATUS_SQL = _CLASSIFIED + """
+SELECT capture_id, invoice_id, capture_date, product_id, capture_currency, capture_amount_eur, linked_exception_count,
+  pending_exception_count, open_break_exception_count, resolved_exception_count, excluded_exception_count,
+  critical_exception_count, capture_reconciliation_status
+FROM classified
+"""
+
+_STATUSES = [("reconciled", "RECONCILED"), ("pending", "PENDING"), ("open_break", "OPEN_BREAK"), ("excluded", "EXCLUDED")]
+_RATE = _half_up("coalesce(reconciled_c, 0) * 1000000 * sign(valued_c)", "abs(valued_c)")
+
+_PAYMENT_DAILY = _CLASSIFIED + """
+, pd AS (SELECT capture_date AS business_date, product_id, capture_currency AS currency,
+  count(*)::INTEGER AS capture_count, sum(capture_amount)::DECIMAL(18,2) AS capture_amount,
+  sum(capture_amount_eur)::DECIMAL(18,2) AS valued_capture_amount_eur,
+  count(*) FILTER (WHERE capture_amount_eur IS NULL)::INTEGER AS unvalued_capture_count,
+  sum(refund_amount)::DECIMAL(18,2) AS refund_amount, sum(refund_amount_eur)::DECIMAL(18,2) AS valued_refund_amount_eur,
+  sum(chargeback_amount)::DECIMAL(18,2) AS chargeback_amount,
+  sum(chargeback_amount_eur)::DECIMAL(18,2) AS valued_chargeback_amount_eur,
+  sum(net_capture_amount)::DECIMAL(18,2) AS net_payment_amount,
+  sum(net_capture_amount_eur)::DECIMAL(18,2) AS valued_net_payment_amount_eur,
+""" + ",\n".join(
+    f"  count(*) FILTER (WHERE capture_reconciliation_status = '{v}')::INTEGER AS {n}_capture_count" for n, v in _STATUSES
+) + ",\n" + ",\n".join(
+    f"  sum(capture_amount_eur) FILTER (WHERE capture_reconciliation_status = '{v}')::DECIMAL(18,2) AS {n}_capture_amount_eur"
+    for n, v in _STATUSES
+) + f""",
+  (sum(capture_amount_eur) FILTER (WHERE capture_reconciliation_status = 'RECONCILED') * 100)::HUGEINT AS reconciled_c,
+  (sum(capture_amount_eur) * 100)::HUGEINT AS valued_c
+  FROM classified WHERE capture_date <= {AS_OF} GROUP BY 1, 2, 3),
+payment_daily AS (SELECT * EXCLUDE (reconciled_c, valued_c),
+  CASE WHEN valued_c IS NOT NULL AND valued_c <> 0 THEN ({_RATE}::DECIMAL(38,0) * 0.000001)::DECIMAL(18,6) END
+    AS amount_reconciliation_rate
+  FROM pd)
+"""
+
+PAYMENT_DAILY_SQL = _PAYMENT_DAILY + "SELECT * FROM payment_daily"
+
+_INVOICE_MEASURES = ["invoice_count", "paid_invoice_count", "uncollectible_invoice_count", "invoice_with_capture_count",
+                     "invoice_total_amount"]
+_PAYMENT_MEASURES = ["capture_count", "capture_amount", "valued_capture_amount_eur", "unvalued_capture_count",
+                     "refund_amount", "valued_refund_amount_eur", "chargeback_amount", "valued_chargeback_amount_eur",
+                     "net_payment_amount", "valued_net_payment_amount_eur", "reconciled_capture_count",
+                     "pending_capture_count", "open_break_capture_count", "excluded_capture_count",
+                     "reconciled_capture_amount_eur", "pending_capture_amount_eur", "open_break_capture_amount_eur",
+                     "excluded_capture_amount_eur"]
+_EXCEPTION_MEASURES = ["exception_count", "pending_exception_count", "open_break_exception_count",
+                       "resolved_exception_count", "critical_exception_count", "warning_exception_count",
+                       "info_exception_count", "gross_exception_amount_eur", "open_break_exception_amount_eur",
+                       "pending_exception_amount_eur"]
+
+
+def _filled(alias: str, m: str) -> str:
+    t = "INTEGER" if m.endswith("_count") else "DECIMAL(18,2)"
+    return f"coalesce({alias}.{m}, 0)::{t} AS {m}"
+
+
+FINANCE_DAILY_SQL = _PAYMENT_DAILY + f"""
+, inv_d AS (SELECT * FROM ({INVOICE_DAILY_SQL.strip()})),
+exc_d AS (SELECT * FROM ({EXCEPTION_DAILY_SQL.strip()})),
+keys AS (SELECT business_date, product_id, currency FROM inv_d UNION SELECT business_date, product_id, currency
+  FROM payment_daily UNION SELECT business_date, product_id, currency FROM exc_d)
+SELECT k.business_date, k.product_id, p.product_name, p.product_family, k.currency,
+  {", ".join(_filled("i", m) for m in _INVOICE_MEASURES)},
+  {", ".join(_filled("d", m) for m in _PAYMENT_MEASURES)},
+  d.amount_reconciliation_rate,
+  {", ".join(_filled("x", m) for m in _EXCEPTION_MEASURES)}
+FROM keys k
+LEFT JOIN inv_d i ON i.business_date IS NOT DISTINCT FROM k.business_date AND i.product_id IS NOT DISTINCT FROM k.product_id
+  AND i.currency IS NOT DISTINCT FROM k.currency
+LEFT JOIN payment_daily d ON d.business_date IS NOT DISTINCT FROM k.business_date
+  AND d.product_id IS NOT DISTINCT FROM k.product_id AND d.currency IS NOT DISTINCT FROM k.currency
+LEFT JOIN exc_d x ON x.business_date IS NOT DISTINCT FROM k.business_date AND x.product_id IS NOT DISTINCT FROM k.product_id
+  AND x.currency IS NOT DISTINCT FROM k.currency
+LEFT JOIN cur_products p ON p.product_id = k.product_id
+"""
+
+DAILY_REPORT_SQL = f"""
+SELECT business_date, product_id, product_name, product_family, currency, invoice_count, capture_count, capture_amount,
+  valued_capture_amount_eur, unvalued_capture_count, reconciled_capture_amount_eur, open_break_capture_amount_eur,
+  amount_reconciliation_rate, refund_amount, chargeback_amount, exception_count, open_break_exception_count,
+  critical_exception_count, gross_exception_amount_eur
+FROM ({FINANCE_DAILY_SQL})
+"""
