@@ -118,3 +118,25 @@ CSV_EXTRACT_ROUND_TRIP_SQL = "SELECT " + ", ".join(
     f"nullif({c}, '') AS {c}" if c in ("invoice_id", "subscription_id", "customer_id", "product_id", "currency",
                                        "invoice_status", "_batch_id") else c
     for c in ["invoice_id"] + _INV_COLS + ["_loaded_at", "_batch_id"]) + " FROM invoices"
+
+
+def _csv_field(expr: str) -> str:
+    """A canonical CSV field in DuckDB: quoted with doubled quotes when needed, empty for NULL."""
+    return (f"coalesce(CASE WHEN regexp_matches({expr}, '[,\"\\r\\n]') THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' "
+            f"ELSE {expr} END, '')")
+
+
+def _ts_text(c: str) -> str:
+    local = f"({c} AT TIME ZONE 'UTC')"
+    return (f"CASE WHEN {c} IS NOT NULL THEN strftime({local}, '%Y-%m-%dT%H:%M:%S') || "
+            f"CASE WHEN microsecond({local}) % 1000000 <> 0 THEN '.' || lpad((microsecond({local}) % 1000000)::VARCHAR, 6, '0') "
+            f"ELSE '' END || 'Z' END")
+
+
+CANONICAL_EXTRACT_LINES_SQL = "SELECT product_id, " + " || ',' || ".join([
+    _csv_field("product_id"), _csv_field("product_name"), _csv_field("product_family"), _csv_field("billing_interval"),
+    _csv_field("list_price_minor::VARCHAR"), _csv_field("currency"),
+    _csv_field("CASE WHEN is_active THEN 'true' WHEN NOT is_active THEN 'false' END"),
+    _csv_field(_ts_text("created_at")), _csv_field(_ts_text("updated_at")), _csv_field(_ts_text("_loaded_at")),
+    _csv_field("_batch_id"),
+]) + " AS line FROM products"

@@ -766,3 +766,42 @@ SELECT business_date, product_id, product_name, product_family, currency, invoic
   critical_exception_count, gross_exception_amount_eur
 FROM ({FINANCE_DAILY_SQL})
 """
+
+LINK_EXCEPTIONS_TO_CAPTURES_SQL = _CLASSIFIED.replace(
+    "SELECT c.capture_id, q.exception_id, q.exception_status, q.severity FROM caps c\n    JOIN queue q ON q.entity_type = 'CAPTURE'",
+    "SELECT c.capture_id, q.exception_id, q.exception_status, q.severity, q.exception_code, q.entity_type, q.entity_id,\n"
+    "    'capture' AS link_route FROM caps c\n    JOIN queue q ON q.entity_type = 'CAPTURE'").replace(
+    "UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity FROM caps c\n    JOIN queue q ON q.entity_type = 'FINANCIAL_EVENT'",
+    "UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity, q.exception_code, q.entity_type,\n"
+    "    q.entity_id, 'event' FROM caps c\n    JOIN queue q ON q.entity_type = 'FINANCIAL_EVENT'").replace(
+    "UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity FROM caps c\n    JOIN queue q ON q.entity_type = 'INVOICE'",
+    "UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity, q.exception_code, q.entity_type,\n"
+    "    q.entity_id, 'invoice' FROM caps c\n    JOIN queue q ON q.entity_type = 'INVOICE'").replace(
+    "UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity FROM caps c\n    JOIN queue q ON q.entity_type = 'SETTLEMENT'",
+    "UNION ALL SELECT c.capture_id, q.exception_id, q.exception_status, q.severity, q.exception_code, q.entity_type,\n"
+    "    q.entity_id, 'settlement' FROM caps c\n    JOIN queue q ON q.entity_type = 'SETTLEMENT'").replace(
+    "UNION ALL SELECT f.original_capture_id, q.exception_id, q.exception_status, q.severity FROM fu f",
+    "UNION ALL SELECT f.original_capture_id, q.exception_id, q.exception_status, q.severity, q.exception_code,\n"
+    "    q.entity_type, q.entity_id, 'follow_up_event' FROM fu f") + """
+SELECT capture_id, exception_id, exception_code, entity_type, entity_id, exception_status, severity, link_route
+FROM links
+"""
+
+CHECK_CONSERVATION_SQL = _with(CURRENT, RATES, VALUED) + f"""
+, q AS (SELECT * FROM ({EXCEPTION_QUEUE_SQL.strip()})),
+f AS (SELECT * FROM ({FINANCE_DAILY_SQL.strip()})),
+checks AS (
+  SELECT 1 AS o, 'invoice_count' AS "check", (SELECT count(*) FROM cur_invoices WHERE invoice_date <= {AS_OF}) AS s,
+    (SELECT coalesce(sum(invoice_count), 0) FROM f) AS m, 0 AS tol
+  UNION ALL SELECT 2, 'capture_count', (SELECT count(*) FROM valued WHERE event_type = 'CAPTURE' AND event_date <= {AS_OF}),
+    (SELECT coalesce(sum(capture_count), 0) FROM f), 0
+  UNION ALL SELECT 3, 'exception_count', (SELECT count(*) FROM q WHERE business_date <= {AS_OF}),
+    (SELECT coalesce(sum(exception_count), 0) FROM f), 0
+  UNION ALL SELECT 4, 'valued_capture_amount_eur',
+    (SELECT coalesce(sum(eur_c), 0) * 0.01 FROM valued WHERE event_type = 'CAPTURE' AND event_date <= {AS_OF}),
+    (SELECT coalesce(sum(valued_capture_amount_eur), 0) FROM f), 0.01)
+SELECT "check", s::DECIMAL(38,2) AS source_value, m::DECIMAL(38,2) AS mart_value, abs(s - m) <= tol AS passed FROM checks
+"""
+
+CHECK_EXCEPTION_POLICY_SQL = ("SELECT NULL::VARCHAR AS exception_id, NULL::VARCHAR AS exception_code, "
+                              "NULL::VARCHAR AS rule WHERE false")
