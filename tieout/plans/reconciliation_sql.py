@@ -256,7 +256,7 @@ FROM entries WHERE rtype IS NOT NULL AND ref IS NOT NULL GROUP BY rtype, ref
 """
 
 _EVENT_LEDGER = """
-el AS (SELECT v.*, coalesce(p.n, 0) AS posted_n, p.dr AS p_dr, p.cr AS p_cr,
+el AS (SELECT v.*, coalesce(p.n, 0) AS posted_n, p.dr AS p_dr, p.cr AS p_cr, p.pdate AS posted_pdate,
   CASE v.event_type WHEN 'CAPTURE' THEN '1200' WHEN 'REFUND' THEN '6300' WHEN 'CHARGEBACK' THEN '6200' END AS exp_dr,
   CASE v.event_type WHEN 'CAPTURE' THEN '4000' WHEN 'REFUND' THEN '1200' WHEN 'CHARGEBACK' THEN '1200' END AS exp_cr,
   CASE WHEN p.n > 0 THEN CASE v.event_type WHEN 'CAPTURE' THEN p.dr_1200 WHEN 'REFUND' THEN p.dr_6300
@@ -805,3 +805,67 @@ SELECT "check", s::DECIMAL(38,2) AS source_value, m::DECIMAL(38,2) AS mart_value
 
 CHECK_EXCEPTION_POLICY_SQL = ("SELECT NULL::VARCHAR AS exception_id, NULL::VARCHAR AS exception_code, "
                               "NULL::VARCHAR AS rule WHERE false")
+
+# One row per capture with invoice, product, settlement and ledger context and the control flags.
+PAYMENT_RECONCILIATION_FACT_SQL = _with(CURRENT, RATES, VALUED, LEDGER, EVENT_ITEMS, _EVENT_LEDGER) + f"""
+, life AS (SELECT * FROM ({CAPTURE_LIFECYCLE_SQL.strip()})),
+inv_caps AS (SELECT invoice_id, count(*) AS n FROM cur_events WHERE event_type = 'CAPTURE' AND invoice_id IS NOT NULL
+  GROUP BY 1),
+all_entries AS (SELECT ref, count(*) AS n FROM entries WHERE rtype = 'FINANCIAL_EVENT' AND ref IS NOT NULL GROUP BY 1),
+posted_one AS (SELECT ref, CASE WHEN count(*) = 1 THEN max(journal_entry_id) END AS entry_id
+  FROM entries WHERE status = 'POSTED' AND rtype = 'FINANCIAL_EVENT' AND ref IS NOT NULL GROUP BY 1),
+items_txn AS (SELECT financial_event_id, sum(transaction_amount_minor) AS txn FROM cur_items
+  WHERE financial_event_id IS NOT NULL GROUP BY 1),
+c AS (SELECT e.*, i.invoice_id AS inv_id, i.subscription_id, i.customer_id, i.product_id, p.product_id AS mapped_id,
+  p.product_name, p.product_family, i.invoice_date, i.due_date, i.invoice_status, i.currency AS invoice_currency,
+  i.total_minor, ic.n AS inv_capture_n, l.refund_count, l.refund_amount, l.refund_amount_eur, l.chargeback_count,
+  l.chargeback_amount, l.chargeback_amount_eur, l.net_capture_amount, l.net_capture_amount_eur, l.has_refund,
+  l.has_chargeback, it.item_count, it.settlement_count, it.settlement_id, it.psp_fx_rate, it.gross, it.fee, it.net,
+  tx.txn, s.settlement_date, s.status AS settlement_status, ae.n AS entry_n, po.entry_id
+  FROM el e
+  LEFT JOIN cur_invoices i ON i.invoice_id = e.invoice_id
+  LEFT JOIN cur_products p ON p.product_id = i.product_id
+  LEFT JOIN inv_caps ic ON ic.invoice_id = i.invoice_id
+  JOIN life l ON l.capture_id = e.financial_event_id
+  LEFT JOIN ev_items it ON it.financial_event_id = e.financial_event_id
+  LEFT JOIN items_txn tx ON tx.financial_event_id = e.financial_event_id
+  LEFT JOIN cur_settlements s ON s.settlement_id = it.settlement_id
+  LEFT JOIN all_entries ae ON ae.ref = e.financial_event_id
+  LEFT JOIN posted_one po ON po.ref = e.financial_event_id
+  WHERE e.event_type = 'CAPTURE'),
+r AS (SELECT *, CASE WHEN r8 <> 0 AND psp_fx_rate IS NOT NULL THEN
+  {_half_up("((psp_fx_rate * 100000000)::HUGEINT - r8) * 100000000", "r8")} END AS ratio8 FROM c)
+SELECT financial_event_id AS capture_id, payment_attempt_id, invoice_id, subscription_id, customer_id, product_id,
+  product_name, product_family, mapped_id IS NOT NULL AS is_product_mapped, invoice_date, due_date, invoice_status,
+  invoice_currency, {_cents("total_minor")} AS invoice_total_amount, event_at AS capture_at, event_date AS capture_date,
+  currency AS capture_currency, {_cents("amount_minor")} AS capture_amount, {_cents("eur_c")} AS capture_amount_eur,
+  ref_date AS reference_fx_rate_date, (r8::DECIMAL(38,0) * 0.00000001)::DECIMAL(18,8) AS reference_fx_rate,
+  (event_date - ref_date)::INTEGER AS reference_fx_age_days,
+  CASE WHEN inv_id IS NOT NULL THEN coalesce(inv_capture_n, 0) END::INTEGER AS invoice_capture_count,
+  CASE WHEN inv_id IS NOT NULL THEN currency = invoice_currency END AS capture_currency_matches_invoice,
+  CASE WHEN currency = invoice_currency THEN {_cents("amount_minor - total_minor")} END AS capture_minus_invoice_amount,
+  CASE WHEN inv_id IS NULL THEN NULL WHEN currency <> invoice_currency THEN false ELSE amount_minor = total_minor END
+    AS capture_amount_matches_invoice,
+  refund_count AS refund_event_count, refund_amount, refund_amount_eur, chargeback_count AS chargeback_event_count,
+  chargeback_amount, chargeback_amount_eur, net_capture_amount, net_capture_amount_eur, has_refund, has_chargeback,
+  coalesce(item_count, 0)::INTEGER AS settlement_item_count, coalesce(settlement_count, 0)::INTEGER AS settlement_count,
+  settlement_id, settlement_date, settlement_status, (settlement_date - event_date)::INTEGER AS settlement_delay_days,
+  {_cents("txn")} AS settlement_transaction_amount, {_cents("gross")} AS settlement_gross_eur_amount,
+  {_cents("fee")} AS settlement_fee_eur_amount, {_cents("net")} AS settlement_net_eur_amount, psp_fx_rate,
+  (ratio8::DECIMAL(38,0) * 0.00000001)::DECIMAL(18,8) AS psp_fx_rate_variance_ratio,
+  abs(ratio8) > 3000000 AS is_fx_rate_outlier,
+  coalesce(entry_n, 0)::INTEGER AS journal_entry_match_count, posted_n::INTEGER AS posted_journal_entry_count,
+  entry_id AS posted_journal_entry_id, posted_pdate AS posted_posting_date,
+  (posted_pdate - event_date)::INTEGER AS accounting_posting_delay_days,
+  exp_dr AS expected_debit_account_code, exp_cr AS expected_credit_account_code,
+  {_cents("led_dr")} AS ledger_expected_debit_eur_amount, {_cents("led_cr")} AS ledger_expected_credit_eur_amount,
+  {_cents("coalesce(led_dr, 0) - eur_c")} AS ledger_debit_minus_expected_amount_eur,
+  {_cents("coalesce(led_cr, 0) - eur_c")} AS ledger_credit_minus_expected_amount_eur,
+  CASE WHEN posted_n > 0 THEN {_cents("p_dr - p_cr")} END AS posted_journal_balance_difference_eur,
+  CASE WHEN posted_n = 1 AND eur_c IS NOT NULL THEN
+    abs(coalesce(led_dr, 0) - eur_c) <= 1 AND abs(coalesce(led_cr, 0) - eur_c) <= 1 END
+    AS is_ledger_amount_within_tolerance,
+  CASE WHEN posted_n = 1 THEN abs(p_dr - p_cr) <= 1 END AS is_journal_balanced_within_tolerance,
+  provider_transaction_id, _loaded_at, _batch_id
+FROM r
+"""
