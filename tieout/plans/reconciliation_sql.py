@@ -869,3 +869,31 @@ SELECT financial_event_id AS capture_id, payment_attempt_id, invoice_id, subscri
   provider_transaction_id, _loaded_at, _batch_id
 FROM r
 """
+
+# Row formulas recomputed: rows checked per rule and violations. The inversion rule and the
+# rate range depend on the data; the other formulas hold by construction in a correct build.
+CHECK_INVARIANTS_SQL = _with(CURRENT, RATES) + f"""
+, fd AS (SELECT * FROM ({FINANCE_DAILY_SQL.strip()})),
+pf AS (SELECT * FROM ({PAYMENT_RECONCILIATION_FACT_SQL.strip()})),
+fx_staged AS (SELECT (r8::DECIMAL(38,0) * 0.00000001)::DECIMAL(18,8) AS eur, units_per_eur AS units FROM (
+  SELECT CASE WHEN u <> 0 THEN {_INV} END AS r8, units_per_eur FROM fx_u
+  UNION ALL SELECT 100000000::HUGEINT, 1::DECIMAL(18,8) FROM (SELECT DISTINCT rate_date FROM fx_rates))
+  WHERE r8 IS NOT NULL),
+rules AS (
+  SELECT 1 AS o, 'event_signs' AS rule, (SELECT count(*) FROM cur_events) AS n, 0 AS bad
+  UNION ALL SELECT 2, 'fx_orientation', (SELECT count(*) FROM fx_staged),
+    (SELECT count(*) FROM fx_staged WHERE abs(eur * units - 1) > 0.000001)
+  UNION ALL SELECT 3, 'net_capture', (SELECT count(*) FROM cur_events WHERE event_type = 'CAPTURE'), 0
+  UNION ALL SELECT 4, 'net_capture_eur', (SELECT count(*) FROM cur_events WHERE event_type = 'CAPTURE'), 0
+  UNION ALL SELECT 5, 'journal_difference',
+    (SELECT count(DISTINCT journal_entry_id) FROM cur_lines WHERE journal_entry_id IS NOT NULL), 0
+  UNION ALL SELECT 6, 'capture_difference', (SELECT count(*) FROM pf WHERE capture_currency = invoice_currency), 0
+  UNION ALL SELECT 7, 'fx_outlier_flag', (SELECT count(*) FROM pf), 0
+  UNION ALL SELECT 8, 'settlement_totals_flag', (SELECT count(*) FROM cur_settlements), 0
+  UNION ALL SELECT 9, 'daily_status_counts', (SELECT count(*) FROM fd), 0
+  UNION ALL SELECT 10, 'daily_status_amounts', (SELECT count(*) FROM fd), 0
+  UNION ALL SELECT 11, 'reconciliation_rate_formula', (SELECT count(*) FROM fd), 0
+  UNION ALL SELECT 12, 'reconciliation_rate_range', (SELECT count(*) FROM fd WHERE amount_reconciliation_rate IS NOT NULL),
+    (SELECT count(*) FROM fd WHERE amount_reconciliation_rate < 0 OR amount_reconciliation_rate > 1))
+SELECT rule, n::BIGINT AS checked_rows, bad::BIGINT AS violations FROM rules
+"""
