@@ -897,3 +897,38 @@ rules AS (
     (SELECT count(*) FROM fd WHERE amount_reconciliation_rate < 0 OR amount_reconciliation_rate > 1))
 SELECT rule, n::BIGINT AS checked_rows, bad::BIGINT AS violations FROM rules
 """
+
+# The clean-close gate: rows checked and failing per check (a NULL outcome fails).
+CHECK_CLEAN_CLOSE_SQL = _with(CURRENT, RATES, VALUED, LEDGER, EVENT_ITEMS, SETTLEMENT_CONTEXT, _EVENT_LEDGER) + f"""
+, pf AS (SELECT * FROM ({PAYMENT_RECONCILIATION_FACT_SQL.strip()})),
+sf AS (SELECT * FROM ({SETTLEMENT_RECONCILIATION_FACT_SQL.strip()})),
+q AS (SELECT * FROM ({EXCEPTION_QUEUE_SQL.strip()})),
+fd AS (SELECT * FROM ({FINANCE_DAILY_SQL.strip()})),
+ev_sc AS (SELECT v.financial_event_id, coalesce(i.settlement_count, 0) AS sc FROM valued v
+  LEFT JOIN ev_items i USING (financial_event_id)),
+checks AS (
+  SELECT 1 AS o, 'event_has_one_settlement' AS "check", (SELECT count(*) FROM ev_sc) AS n,
+    (SELECT count(*) FROM ev_sc WHERE sc <> 1) AS bad
+  UNION ALL SELECT 2, 'event_has_one_posting', (SELECT count(*) FROM el), (SELECT count(*) FROM el WHERE posted_n <> 1)
+  UNION ALL SELECT 3, 'paid_settlement_has_one_receipt', (SELECT count(*) FROM st WHERE status = 'PAID'),
+    (SELECT count(*) FROM st WHERE status = 'PAID' AND eligible <> 1)
+  UNION ALL SELECT 4, 'settlement_header_matches_items', (SELECT count(*) FROM st),
+    (SELECT count(*) FROM st WHERE NOT coalesce(gross_amount_minor = i_gross AND fee_amount_minor = i_fee
+      AND net_payout_minor = i_net, false))
+  UNION ALL SELECT 5, 'bank_matches_payout', (SELECT count(*) FROM st WHERE status = 'PAID'),
+    (SELECT count(*) FROM st WHERE status = 'PAID' AND NOT coalesce(eligible = 1 AND bank_minor = net_payout_minor, false))
+  UNION ALL SELECT 6, 'settlement_ledger_matches', (SELECT count(*) FROM st),
+    (SELECT count(*) FROM st WHERE NOT coalesce(coalesce(dr_1100, 0) = net_payout_minor
+      AND coalesce(dr_6100, 0) = fee_amount_minor AND coalesce(cr_1200, 0) = gross_amount_minor, false))
+  UNION ALL SELECT 7, 'settlement_flags_pass', (SELECT count(*) FROM sf),
+    (SELECT count(*) FROM sf WHERE NOT coalesce(totals_within AND bank_within AND ledger_within AND journal_balanced, false))
+  UNION ALL SELECT 8, 'payment_flags_pass', (SELECT count(*) FROM pf),
+    (SELECT count(*) FROM pf WHERE NOT coalesce(capture_amount_matches_invoice AND NOT is_fx_rate_outlier
+      AND is_ledger_amount_within_tolerance AND is_journal_balanced_within_tolerance, false))
+  UNION ALL SELECT 9, 'capture_valued', (SELECT count(*) FROM pf),
+    (SELECT count(*) FROM pf WHERE capture_amount_eur IS NULL)
+  UNION ALL SELECT 10, 'no_exceptions', (SELECT count(*) FROM q), (SELECT count(*) FROM q)
+  UNION ALL SELECT 11, 'daily_rate_is_one', (SELECT count(*) FROM fd WHERE capture_count > 0),
+    (SELECT count(*) FROM fd WHERE capture_count > 0 AND NOT coalesce(amount_reconciliation_rate = 1, false)))
+SELECT "check", n::BIGINT AS checked_rows, bad::BIGINT AS failing_rows, bad = 0 AS passed FROM checks
+"""
