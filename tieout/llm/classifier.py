@@ -41,9 +41,9 @@ FEATURES = {
 
 
 def described(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the features of every document."""
-    stats = docs.select("doc_id", *[c.alias(name) for name, c in statistics(F.col("text")).items()])
-    return stats.select("doc_id", *[F.expr(e).cast("double").alias(name) for name, e in FEATURES.items()])
+    """The features of every document, beside its whole row as ``doc``."""
+    stats = docs.select(F.struct("*").alias("doc"), *[c.alias(name) for name, c in statistics(F.col("text")).items()])
+    return stats.select("doc", *[F.expr(e).cast("double").alias(name) for name, e in FEATURES.items()])
 
 
 @dataclass(frozen=True)
@@ -75,20 +75,21 @@ def tree_rules(forest_text: str, names: list[str]) -> list[str]:
     return list(rules)
 
 
-def fit_rules(features: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002,
+def fit_rules(docs: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002,
               seed: int = 3) -> RuleModel:
     """Fit a rule ensemble to ``labels`` (``doc_id, label``).
 
     A small forest proposes rules: the conditions along its paths. A logistic regression
     with lasso penalty then weighs them and drops most. At most about ``FIT_ROWS`` labelled
     documents are used, chosen by a hash of their id. Without labels of both kinds the
-    model has no rules and gives every text the share of label 1 (0.5 without labels).
+    model has no rules and gives every text about the one label there is (0.5 without labels).
     """
     known = labels.filter(F.col("label").isNotNull())
     share = min(1.0, FIT_ROWS / max(known.count(), 1))
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) / F.lit(2.0**52)
-    sample = written(features.join(known.filter(lot < share).withColumnRenamed("doc_id", "label_doc"),
-                                   F.col("doc_id") == F.col("label_doc")).drop("label_doc"), "rule-sample").cache()
+    chosen = known.filter(lot < share).select(F.col("doc_id").alias("label_doc"), "label")  # about FIT_ROWS at most
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("label_doc"))
+    sample = written(described(texts).withColumn("label", F.col("doc.label")).drop("doc"), "rule-sample").cache()
     ones, rows = sample.agg(F.sum("label"), F.count(F.lit(1))).first()
     if not rows or ones in (0, rows):
         base = (ones / rows) if rows else 0.5
@@ -111,26 +112,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame) -> RuleModel:
+    """Rules learnt from the ``quality`` labels (0 or 1) that are not held out."""
+    return fit_rules(docs, labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("double").alias("label")))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text by rules learnt from ``labels`` (``doc_id, quality``).
 
     Returns ``doc_id, held_out, score, predicted``. Null and empty texts are scored by the
     same rules. Repeated rows stay repeated and get equal scores; repeated labels count each
-    time.
+    time. Scoring is one pass of column expressions over the texts, without a shuffle.
     """
-    features = written(described(docs), "text-features")
-    known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("double").alias("label"))
-    model = fit_rules(features, known)
-    return features.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    doc_id = F.col("doc.doc_id")
+    return (described(docs).select(doc_id, held_out(doc_id).alias("held_out"), fit_quality(docs, labels).score().alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose score is at least 0.5, columns unchanged."""
+    return described(docs).filter(fit_quality(docs, labels).score() >= 0.5).select("doc.*")
 
 
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality scores of every document of the corpus."""
     return score_quality(spark.read.parquet(f"{source_dir}/documents.parquet"), spark.read.parquet(f"{source_dir}/labels.parquet"))
-
-
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose score is at least 0.5, columns unchanged."""
-    good = score_quality(docs, labels).filter("predicted = 1").select(F.col("doc_id").alias("good_doc")).distinct()
-    return docs.join(good, F.col("doc_id").eqNullSafe(F.col("good_doc")), "left_semi")
