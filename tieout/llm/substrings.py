@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,17 +21,22 @@ GRAM = 20
 CHUNK_BYTES, BUCKET_BYTES, CROWD = 2_000_000, 8_000_000, 200_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEP_BACK = np.uint64(pow(int(STEP), -1, 2**64))
-REGIONS = "bucket int, texts binary, sizes binary, docs binary, starts binary, cut_docs binary, cut_starts binary, cut_ends binary"
+REGIONS = "bucket int, texts binary, grams binary, sizes binary, docs binary, starts binary, cut_docs binary, cut_starts binary, cut_ends binary"
 CUTS = "doc_id long, start long, end long"
 
 
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
+
+
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all ``width``-byte strings of ``data``."""
-    powers = np.cumprod(np.full(len(data), STEP))
+    room = max(CHUNK_BYTES, len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(int(STEP), room)[:len(data)], out=sums[1:])
     hashes = sums[width:] - sums[:-width]
-    hashes *= np.cumprod(np.full(len(hashes), STEP_BACK))
+    hashes *= _powers(int(STEP_BACK), room)[:len(hashes)]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ (hashes >> np.uint64(32))
@@ -145,18 +151,18 @@ def emit_regions(batch: pd.DataFrame, length: int, table: np.ndarray, crowded: n
     order = np.lexsort((start, ids[owner], grams))
     seen: dict[bytes, int] = {}
     rows: dict[int, list] = {}
-    for gram, o, s, n in zip((grams[order] % np.uint64(buckets)).tolist(), owner[order].tolist(), start[order].tolist(), windows[order].tolist()):
+    for gram, o, s, n in zip(grams[order].tolist(), owner[order].tolist(), start[order].tolist(), windows[order].tolist()):
         text, doc = texts[o][s:s + n + length - 1], int(ids[o])
-        kept, cut = rows.setdefault(gram, ([], []))
+        kept, cut = rows.setdefault(gram % buckets, ([], []))
         if seen.setdefault(text, doc) < doc:
             cut.append((doc, s, s + len(text)))
         else:
-            kept.append((text, doc, s))
+            kept.append((text, gram, doc, s))
     packed = []
     for bucket, (kept, cut) in rows.items():
-        parts, gone = list(zip(*kept)) or [(), (), ()], np.array(cut, np.int64).reshape(-1, 3)
-        packed.append((bucket, b"".join(parts[0]), np.array([len(x) for x in parts[0]], np.int64).tobytes(),
-                       np.array(parts[1], np.int64).tobytes(), np.array(parts[2], np.int64).tobytes(), *[gone[:, i].tobytes() for i in range(3)]))
+        parts, gone = list(zip(*kept)) or [()] * 4, np.array(cut, np.int64).reshape(-1, 3)
+        packed.append((bucket, b"".join(parts[0]), np.array(parts[1], np.uint64).tobytes(),
+                       *[np.array(x, np.int64).tobytes() for x in ([len(x) for x in parts[0]], parts[2], parts[3])], *[gone[:, i].tobytes() for i in range(3)]))
     return pd.DataFrame(packed, columns=[c.split()[0] for c in REGIONS.split(", ")])
 
 
@@ -168,23 +174,29 @@ def bucket_cuts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """What to cut from the documents of one bucket: ``doc_id, start, end``."""
     sizes, docs, starts, *cut = (np.frombuffer(b"".join(rows[c]), np.int64) for c in (
         "sizes", "docs", "starts", "cut_docs", "cut_starts", "cut_ends"))
-    data, ends = b"".join(rows["texts"]), np.cumsum(sizes)
+    data, ends, grams = b"".join(rows["texts"]), np.cumsum(sizes), np.frombuffer(b"".join(rows["grams"]), np.uint64)
     distinct: dict[bytes, int] = {}
     which = np.fromiter((distinct.setdefault(data[e - n:e], len(distinct)) for e, n in zip(ends.tolist(), sizes.tolist())), np.int64, len(sizes))
     first = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(first, which, docs)
     later = docs > first[which]
     out = [np.column_stack(cut), np.column_stack([docs, starts, starts + sizes])[later]]
-    if distinct:
-        holder, heads = first_holders(list(distinct), first, length)
+    gram = np.empty(len(distinct), np.uint64)
+    gram[which] = grams
+    _, of_gram, strings = np.unique(gram, return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(strings[of_gram] > 1)  # a string that is alone with its gram shares no part with another
+    if len(mixed):
+        texts = list(distinct)
+        holder, heads = first_holders([texts[i] for i in mixed], first[mixed], length)
         spans = np.diff(np.r_[heads, len(holder)])
-        gone = holder < np.repeat(first, spans)
+        gone = holder < np.repeat(first[mixed], spans)
         edge = np.diff(np.r_[False, gone, False].astype(np.int8))
         begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         part = np.searchsorted(heads, begin, side="right") - 1
+        string = mixed[part]
         own = np.flatnonzero(~later)
         own = own[np.argsort(which[own], kind="stable")]
-        low, high = np.searchsorted(which[own], part), np.searchsorted(which[own], part, side="right")
+        low, high = np.searchsorted(which[own], string), np.searchsorted(which[own], string, side="right")
         each = np.repeat(np.arange(len(part)), high - low)
         row = own[np.repeat(low, high - low) + np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)]
         offset = starts[row] - heads[part[each]]
