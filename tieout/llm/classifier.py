@@ -75,7 +75,7 @@ def tree_rules(forest_text: str, names: list[str]) -> list[str]:
     return list(rules)
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002,
+def fit_rules(docs: DataFrame, labels: DataFrame, trees: int = 6, depth: int = 3, penalty: float = 0.002,
               seed: int = 3) -> RuleModel:
     """Fit a rule ensemble to ``labels`` (``doc_id, label``).
 
