@@ -86,6 +86,14 @@ def _bytes(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of about ``BUCKET_BYTES`` characters, which bounds a task's memory."""
+    for batch in batches:
+        part = batch["text"].str.len().fillna(0).cumsum() // BUCKET_BYTES
+        for _, rows in batch.groupby(part):
+            yield rows
+
+
 def shared_grams(docs: DataFrame, length: int, total: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
     """Which grams more than one document holds: a bit table over hashes, and the crowded hashes.
 
@@ -97,7 +105,7 @@ def shared_grams(docs: DataFrame, length: int, total: int, crowd: int) -> tuple[
     table_bits = min(31, max(20, bucket_bits, math.ceil(math.log2(max(total, 1) / 4))))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             grams, owner, _, _ = window_runs([_bytes(x) for x in batch["text"]], length)
             grams = grams >> np.uint64(32 - bucket_bits)
             order = np.lexsort((owner, grams))
@@ -218,7 +226,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, crowd: int = CROWD) -> Dat
     buckets = max(8, -(-total // BUCKET_BYTES))
 
     def regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             yield emit_regions(batch, length, *shared.value, mask, buckets)
 
     cuts = (docs.filter("doc_id is not null").select("doc_id", "text").mapInPandas(regions, REGIONS)
