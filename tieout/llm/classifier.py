@@ -14,6 +14,8 @@ from tieout.llm.storage import WORD, written
 
 #: Labelled documents that a fit looks at, at most; which ones depends on their ids alone.
 FIT_ROWS = 20_000
+#: Partitions of that sample: fitting runs many short jobs over few numbers.
+SAMPLE_PARTS = 4
 
 
 def statistics(text: Column) -> dict[str, Column]:
@@ -89,7 +91,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, trees: int = 6, depth: int = 3
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) / F.lit(2.0**52)
     chosen = known.filter(lot < share).select(F.col("doc_id").alias("label_doc"), "label")  # about FIT_ROWS at most
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("label_doc"))
-    sample = written(described(texts).withColumn("label", F.col("doc.label")).drop("doc"), "rule-sample").cache()
+    sample = written(described(texts).withColumn("label", F.col("doc.label")).drop("doc"), "rule-sample").coalesce(SAMPLE_PARTS).cache()
     ones, rows = sample.agg(F.sum("label"), F.count(F.lit(1))).first()
     if not rows or ones in (0, rows):
         base = (ones / rows) if rows else 0.5
@@ -101,7 +103,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, trees: int = 6, depth: int = 3
     rules = tree_rules(forest.toDebugString, names)
     flags = sample.select("label", *[F.expr(rule).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)])
     flagged = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(flags)
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, labelCol="label").fit(flagged)
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=30, labelCol="label").fit(flagged)
     sample.unpersist()
     weighed = ((rule, float(w)) for rule, w in zip(rules, lasso.coefficients.toArray()))
     return RuleModel(tuple((rule, w) for rule, w in weighed if abs(w) > 1e-6), float(lasso.intercept))
@@ -131,7 +133,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score is at least 0.5, columns unchanged."""
-    return described(docs).filter(fit_quality(docs, labels).score() >= 0.5).select("doc.*")
+    good = F.when(fit_quality(docs, labels).score() >= 0.5, F.array("doc"))  # a filter would compute the features for every rule anew
+    return described(docs).select(F.explode(good).alias("doc")).select("doc.*")
 
 
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
