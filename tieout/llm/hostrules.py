@@ -60,13 +60,13 @@ def count_text(text: Column) -> Column:
 def beta_prior(rates: DataFrame, rate: Column) -> tuple[float, float]:
     """Beta parameters whose mean and variance are those of the hosts' failure rates.
 
-    Hosts that hardly differ give a strong prior, held to the weight of 10,000 documents;
-    the weight is at least that of one document.
+    Hosts that hardly differ give a strong prior, held to the weight of 10,000 documents. It
+    weighs at least ten documents, so that a host is never turned down for one or two.
     """
     mean, spread = rates.agg(F.avg(rate), F.var_pop(rate)).first()
     if mean is None:
-        return 0.5, 0.5
-    weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e4) if spread else 1e4
+        return 5.0, 5.0
+    weight = min(max(mean * (1 - mean) / spread - 1, 10.0), 1e4) if spread else 1e4
     return mean * weight, (1 - mean) * weight
 
 
