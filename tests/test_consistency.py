@@ -24,15 +24,14 @@ def test_queue_is_the_union_of_controls(model):
     expected = []
     for make in (C.invoice_controls, C.event_controls, C.settlement_controls):
         for ctl in make(model.policy):
-            expected += model.control(ctl.name).select(
-                "exception_code", "entity_type", "entity_id", "exception_amount_eur").collect()
+            expected += model.control(ctl.name, ["exception_code", "entity_type", "entity_id", "exception_amount_eur"]).collect()
     assert sorted(map(tuple, queue)) == sorted(map(tuple, expected))
 
 
 def test_exception_ids_are_unique_and_policy_holds(model):
     ex = model.exceptions
     assert ex.count() == ex.select("exception_id").distinct().count()
-    assert Q.check_exception_policy(ex, C.EXCEPTION_CODES, model.policy).count() == 0
+    assert Q.check_exception_policy(ex, C.exception_codes(), model.policy).count() == 0
 
 
 def test_daily_mart_conserves_and_formulas_hold(model):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tieout.plans import reconciliation as rec
@@ -31,3 +33,24 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     m = ReconciliationModel(spark, small_dir)
     text = plan_text(m.ledger.select("source_reference", "posted_entry_count"))
     assert "account_name" not in text  # never needed by the ledger summary
+
+
+JOBS = {
+    "missing_capture": rec.missing_captures, "capture_amount_mismatch": rec.capture_amount_mismatches,
+    "duplicate_capture": rec.duplicate_captures, "invalid_refund": rec.invalid_refunds, "over_refund": rec.over_refunds,
+    "missing_settlement": rec.missing_settlements, "late_settlement": rec.late_settlements, "unmapped_product": rec.unmapped_products,
+    "missing_event_posting": rec.missing_event_postings, "event_ledger_mismatch": rec.event_ledger_mismatches,
+    "unbalanced_event_journal": rec.unbalanced_event_journals, "settlement_total_mismatch": rec.settlement_total_mismatches,
+    "missing_bank_receipt": rec.missing_bank_receipts, "bank_amount_mismatch": rec.bank_amount_mismatches,
+    "missing_settlement_posting": rec.missing_settlement_postings, "settlement_ledger_mismatch": rec.settlement_ledger_mismatches,
+    "unbalanced_settlement_journal": rec.unbalanced_settlement_journals, "missing_fx_rate": rec.missing_fx_rates,
+    "fx_rate_outlier": rec.fx_rate_outliers,
+}
+
+
+@pytest.mark.parametrize("name", rec.CONTROL_READS)
+def test_a_control_scans_only_its_own_tables(spark, small_dir, name):
+    df = JOBS[name](spark, small_dir)
+    scanned = {path.rsplit("/", 1)[-1].removesuffix(".parquet") for path in df.inputFiles()}
+    in_plan = set(re.findall(r"/(\w+)\.parquet", plan_text(df)))
+    assert in_plan == set(rec.CONTROL_READS[name]) == scanned

@@ -47,21 +47,11 @@ EXCEPTION_SCHEMA: list[tuple[str, str]] = [
 ]
 EXCEPTION_COLUMNS = [c for c, _ in EXCEPTION_SCHEMA]
 
-# Every code the controls can raise.
-EXCEPTION_CODES = (
-    "MISSING_CAPTURE", "CAPTURE_AMOUNT_MISMATCH", "DUPLICATE_CAPTURE", "INVALID_REFUND", "OVER_REFUND",
-    "MISSING_SETTLEMENT", "LATE_SETTLEMENT", "SETTLEMENT_TOTAL_MISMATCH", "MISSING_BANK_RECEIPT",
-    "BANK_AMOUNT_MISMATCH", "MISSING_LEDGER_POSTING", "LEDGER_AMOUNT_MISMATCH", "UNBALANCED_JOURNAL",
-    "MISSING_FX_RATE", "FX_RATE_OUTLIER", "UNMAPPED_PRODUCT",
-)
-
-
 @dataclass(frozen=True)
 class Control:
     name: str
     code: str
     entity_type: str
-    source: str
     fires: Column
     values: dict[str, Column] = field(default_factory=dict)
     extras: dict[str, Column] = field(default_factory=dict)
@@ -88,7 +78,7 @@ def _entity_defaults(entity_type: str) -> dict[str, Column]:
     }
 
 
-def _row_columns(ctl: Control, p: Policy) -> list[Column]:
+def _row_values(ctl: Control, p: Policy) -> dict[str, Column]:
     base = _entity_defaults(ctl.entity_type)
     vals: dict[str, Column] = {
         "exception_code": F.lit(ctl.code),
@@ -96,28 +86,26 @@ def _row_columns(ctl: Control, p: Policy) -> list[Column]:
         "severity": F.lit("CRITICAL"),
         "entity_type": F.lit(ctl.entity_type),
         "as_of_date": date_lit(p.as_of),
-        "control_source": F.lit(ctl.source),
+        "control_source": F.lit(ctl.name),
         "_loaded_at": F.col("_loaded_at"),
         "_batch_id": F.col("_batch_id"),
         **base,
         **ctl.values,
     }
     vals["exception_id"] = F.concat_ws(":", F.lit(ctl.code), F.lit(ctl.entity_type), vals["entity_id"])
-    return [vals.get(c, F.lit(None)).cast(t).alias(c) for c, t in EXCEPTION_SCHEMA]
+    return {c: vals.get(c, F.lit(None)).cast(t).alias(c) for c, t in EXCEPTION_SCHEMA}
 
 
-def apply_control(base: DataFrame, ctl: Control, p: Policy = DEFAULT_POLICY, with_extras: bool = True) -> DataFrame:
-    """Exceptions of one control: the base rows where it fires, in the exception schema
-    (plus the control's own detail columns)."""
-    cols = _row_columns(ctl, p)
-    if with_extras:
-        cols += [c.alias(n) for n, c in ctl.extras.items()]
-    return base.filter(F.coalesce(ctl.fires, F.lit(False))).select(*cols)
+def apply_control(base: DataFrame, ctl: Control, columns: list[str], p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Exceptions of one control: the base rows where it fires, with the named columns of the
+    exception schema and of the control's own details. The base needs only what these use."""
+    values = _row_values(ctl, p) | {name: c.alias(name) for name, c in ctl.extras.items()}
+    return base.filter(F.coalesce(ctl.fires, F.lit(False))).select(*[values[c] for c in columns])
 
 
 def run_controls(base: DataFrame, ctls: list[Control], p: Policy = DEFAULT_POLICY) -> DataFrame:
     """All exceptions of several controls over one base, in a single pass over it."""
-    rows = [F.when(F.coalesce(c.fires, F.lit(False)), F.struct(*_row_columns(c, p))) for c in ctls]
+    rows = [F.when(F.coalesce(c.fires, F.lit(False)), F.struct(*_row_values(c, p).values())) for c in ctls]
     hits = F.filter(F.array(*rows), lambda r: r.isNotNull())
     return base.select(F.inline(hits))
 
@@ -135,7 +123,7 @@ def invoice_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
     total = F.col("total_amount")
     return [
         Control(
-            "missing_capture", "MISSING_CAPTURE", "INVOICE", "invoice_payment_summary",
+            "missing_capture", "MISSING_CAPTURE", "INVOICE",
             on_time & (F.col("capture_count") == 0)
             & ((F.col("invoice_status") == "PAID") | (F.col("succeeded_attempt_count") > 0)),
             {
@@ -146,7 +134,7 @@ def invoice_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             },
         ),
         Control(
-            "duplicate_capture", "DUPLICATE_CAPTURE", "INVOICE", "invoice_payment_summary",
+            "duplicate_capture", "DUPLICATE_CAPTURE", "INVOICE",
             on_time & (F.col("capture_count") > 1),
             {
                 "exception_amount_eur": F.coalesce(F.abs(F.col("captured_amount_eur")),
@@ -158,7 +146,7 @@ def invoice_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             {"capture_count": F.col("capture_count")},
         ),
         Control(
-            "unmapped_product", "UNMAPPED_PRODUCT", "INVOICE", "invoice_product_mapping",
+            "unmapped_product", "UNMAPPED_PRODUCT", "INVOICE",
             on_time & F.col("product_id").isNotNull() & ~F.col("is_product_mapped"),
             {
                 "severity": F.lit("WARNING"),
@@ -197,7 +185,7 @@ def event_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
     refund_eur_diff = F.col("refund_amount_eur") - eur_value
     return [
         Control(
-            "capture_amount_mismatch", "CAPTURE_AMOUNT_MISMATCH", "CAPTURE", "payment_reconciliation_fact",
+            "capture_amount_mismatch", "CAPTURE_AMOUNT_MISMATCH", "CAPTURE",
             (t == "CAPTURE") & F.col("has_invoice") & on_time & (amount_match == F.lit(False)),
             {
                 "observed_amount_eur": eur_value,
@@ -207,7 +195,7 @@ def event_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             },
         ),
         Control(
-            "invalid_refund", "INVALID_REFUND", "FINANCIAL_EVENT", "financial_event_reference",
+            "invalid_refund", "INVALID_REFUND", "FINANCIAL_EVENT",
             (t == "REFUND") & on_time & ~F.col("original_capture_known"),
             {
                 "exception_amount_eur": F.abs(eur_value),
@@ -217,7 +205,7 @@ def event_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             },
         ),
         Control(
-            "over_refund", "OVER_REFUND", "CAPTURE", "capture_lifecycle",
+            "over_refund", "OVER_REFUND", "CAPTURE",
             (t == "CAPTURE") & on_time & (F.col("refund_amount") > F.col("event_amount")),
             {
                 "observed_amount_eur": F.col("refund_amount_eur"),
@@ -227,7 +215,7 @@ def event_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             },
         ),
         Control(
-            "missing_settlement", "MISSING_SETTLEMENT", "FINANCIAL_EVENT", "financial_event_settlement_mapping",
+            "missing_settlement", "MISSING_SETTLEMENT", "FINANCIAL_EVENT",
             on_time & (F.col("settlement_count") == 0),
             {
                 "exception_status": F.when(pending, F.lit("PENDING")).otherwise(F.lit("OPEN_BREAK")),
@@ -237,7 +225,7 @@ def event_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             },
         ),
         Control(
-            "late_settlement", "LATE_SETTLEMENT", "FINANCIAL_EVENT", "financial_event_settlement_mapping",
+            "late_settlement", "LATE_SETTLEMENT", "FINANCIAL_EVENT",
             (F.col("settlement_count") == 1) & (F.col("settlement_date") <= as_of)
             & (F.col("settlement_delay_days") > p.settlement_window_days),
             {
@@ -248,26 +236,26 @@ def event_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             },
         ),
         Control(
-            "missing_event_posting", "MISSING_LEDGER_POSTING", "FINANCIAL_EVENT", "financial_event_accounting_context",
+            "missing_event_posting", "MISSING_LEDGER_POSTING", "FINANCIAL_EVENT",
             on_time & (F.col("posted_entry_count") == 0),
             {"exception_amount_eur": F.abs(eur_value), "expected_amount_eur": eur_value},
         ),
         Control(
-            "event_ledger_mismatch", "LEDGER_AMOUNT_MISMATCH", "FINANCIAL_EVENT", "financial_event_accounting_context",
+            "event_ledger_mismatch", "LEDGER_AMOUNT_MISMATCH", "FINANCIAL_EVENT",
             on_time & one_posted & ((F.abs(debit_gap) > tol) | (F.abs(credit_gap) > tol)),
             {"exception_amount_eur": F.greatest(F.abs(debit_gap), F.abs(credit_gap)), "expected_amount_eur": eur_value},
         ),
         Control(
-            "unbalanced_event_journal", "UNBALANCED_JOURNAL", "FINANCIAL_EVENT", "financial_event_accounting_context",
+            "unbalanced_event_journal", "UNBALANCED_JOURNAL", "FINANCIAL_EVENT",
             on_time & one_posted & (F.abs(balance) > tol),
             {"difference_amount_eur": balance, "exception_amount_eur": F.abs(balance)},
         ),
         Control(
-            "missing_fx_rate", "MISSING_FX_RATE", "FINANCIAL_EVENT", "reference_fx_enrichment",
+            "missing_fx_rate", "MISSING_FX_RATE", "FINANCIAL_EVENT",
             on_time & rate.isNull(),
         ),
         Control(
-            "fx_rate_outlier", "FX_RATE_OUTLIER", "FINANCIAL_EVENT", "financial_event_settlement_mapping",
+            "fx_rate_outlier", "FX_RATE_OUTLIER", "FINANCIAL_EVENT",
             on_time & (F.abs(ratio) > dec(p.fx_outlier_ratio, "decimal(18,8)")),
             {"severity": F.lit("WARNING"), "exception_amount_eur": money(F.abs(eur_value * ratio))},
             {"variance_ratio": ratio},
@@ -288,13 +276,13 @@ def settlement_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
     false = F.lit(False)
     return [
         Control(
-            "settlement_total_mismatch", "SETTLEMENT_TOTAL_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact",
+            "settlement_total_mismatch", "SETTLEMENT_TOTAL_MISMATCH", "SETTLEMENT",
             on_time & (F.col("is_settlement_total_within_tolerance") == false),
             {"exception_amount_eur": F.greatest(F.abs(F.col("gross_difference")), F.abs(F.col("fee_difference")),
                                                 F.abs(F.col("net_difference")))},
         ),
         Control(
-            "missing_bank_receipt", "MISSING_BANK_RECEIPT", "SETTLEMENT", "settlement_reconciliation_fact",
+            "missing_bank_receipt", "MISSING_BANK_RECEIPT", "SETTLEMENT",
             on_time & (F.col("status") == "PAID") & (F.col("eligible_count") == 0),
             {
                 "exception_status": F.when(pending, F.lit("PENDING")).otherwise(F.lit("OPEN_BREAK")),
@@ -305,7 +293,7 @@ def settlement_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             },
         ),
         Control(
-            "bank_amount_mismatch", "BANK_AMOUNT_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact",
+            "bank_amount_mismatch", "BANK_AMOUNT_MISMATCH", "SETTLEMENT",
             on_time & (F.col("is_bank_amount_within_tolerance") == false),
             {
                 "age_days": F.col("bank_delay_days"),
@@ -316,28 +304,36 @@ def settlement_controls(p: Policy = DEFAULT_POLICY) -> list[Control]:
             },
         ),
         Control(
-            "missing_settlement_posting", "MISSING_LEDGER_POSTING", "SETTLEMENT", "settlement_reconciliation_fact",
+            "missing_settlement_posting", "MISSING_LEDGER_POSTING", "SETTLEMENT",
             on_time & (F.col("posted_journal_entry_count") == 0),
             {"expected_amount_eur": gross, "exception_amount_eur": F.abs(gross)},
         ),
         Control(
-            "settlement_ledger_mismatch", "LEDGER_AMOUNT_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact",
+            "settlement_ledger_mismatch", "LEDGER_AMOUNT_MISMATCH", "SETTLEMENT",
             on_time & (F.col("is_ledger_amount_within_tolerance") == false),
             {"exception_amount_eur": F.greatest(F.abs(F.col("ledger_bank_minus_net_payout_eur")),
                                                 F.abs(F.col("ledger_fee_minus_fee_eur")),
                                                 F.abs(F.col("ledger_clearing_minus_gross_eur")))},
         ),
         Control(
-            "unbalanced_settlement_journal", "UNBALANCED_JOURNAL", "SETTLEMENT", "settlement_reconciliation_fact",
+            "unbalanced_settlement_journal", "UNBALANCED_JOURNAL", "SETTLEMENT",
             on_time & (F.col("is_journal_balanced_within_tolerance") == false),
             {"difference_amount_eur": balance, "exception_amount_eur": F.abs(balance)},
         ),
     ]
 
 
+CONTROLS_BY_BASE = {"invoice": invoice_controls, "event": event_controls, "settlement": settlement_controls}
+
+
+def exception_codes(p: Policy = DEFAULT_POLICY) -> tuple[str, ...]:
+    """Every code that the controls can raise."""
+    return tuple(dict.fromkeys(c.code for make in CONTROLS_BY_BASE.values() for c in make(p)))
+
+
 def control_by_name(name: str, p: Policy = DEFAULT_POLICY) -> tuple[str, Control]:
     """(base kind, control) for a control name."""
-    for kind, make in (("invoice", invoice_controls), ("event", event_controls), ("settlement", settlement_controls)):
+    for kind, make in CONTROLS_BY_BASE.items():
         for c in make(p):
             if c.name == name:
                 return kind, c

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions import dec
 from tieout.operators import quality as Q
-from tieout.operators.controls import EXCEPTION_CODES
+from tieout.operators.controls import exception_codes
 from tieout.plans.model import ReconciliationModel
 from tieout.policy import DEFAULT_POLICY, Policy
 from tieout.sources import SOURCE_TABLES, SPECS, SourceSet
@@ -198,7 +198,7 @@ def asof_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exception_policy_violations(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Exceptions whose status, severity, age or amount break the policy (none when correct)."""
-    return Q.check_exception_policy(_fanned(spark, source_dir, policy).exceptions, EXCEPTION_CODES, policy)
+    return Q.check_exception_policy(_fanned(spark, source_dir, policy).exceptions, exception_codes(), policy)
 
 
 def conservation_checks(m: ReconciliationModel) -> list:
@@ -251,7 +251,7 @@ def clean_close(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which exception codes fired, which expected codes never did, and unexpected ones."""
-    return Q.control_coverage(spark, _fanned(spark, source_dir).exceptions, EXCEPTION_CODES)
+    return Q.control_coverage(spark, _fanned(spark, source_dir).exceptions, exception_codes())
 
 
 __all__ = [

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.operators import controls as C
 from tieout.operators import facts, kpis, matching, staging, valuation
@@ -127,12 +128,30 @@ class ReconciliationModel:
         return facts.settlement_fact(self.settlement_bank, self.settlement_ledger, self.policy)
 
     # ---------------------------------------------------------- controls
-    def base_for(self, kind: str) -> DataFrame:
-        return {"invoice": self.invoice_base, "event": self.event_base, "settlement": self.settlement_fact}[kind]
-
-    def control(self, name: str, with_extras: bool = True) -> DataFrame:
-        kind, ctl = C.control_by_name(name, self.policy)
-        return C.apply_control(self.base_for(kind), ctl, self.policy, with_extras)
+    def control_base(self, name: str) -> DataFrame:
+        """The narrowest relation that one control can judge."""
+        if name in ("missing_settlement", "late_settlement", "fx_rate_outlier"):
+            return self.event_settlements
+        if name in ("missing_event_posting", "event_ledger_mismatch", "unbalanced_event_journal"):
+            return self.event_ledger
+        if name == "missing_fx_rate":
+            return self.valued_events
+        if name == "invalid_refund":
+            return self.valued_events.join(self.follow_ups.drop("original_capture_id"), "financial_event_id")
+        if name == "over_refund":
+            return self.lifecycle.select(
+                F.lit("CAPTURE").alias("event_type"), F.col("capture_id").alias("financial_event_id"), F.col("capture_date").alias("event_date"),
+                F.col("capture_amount").alias("event_amount"), F.col("capture_amount_eur").alias("event_amount_eur"), "refund_amount",
+                "refund_amount_eur")
+        if name == "capture_amount_mismatch":
+            invoices = self.invoices.select("invoice_id", F.col("currency").alias("invoice_currency"), F.lit(True).alias("has_invoice"),
+                                            F.col("total_minor").alias("invoice_total_minor"), F.col("total_amount").alias("invoice_total_amount"))
+            return self.valued_events.join(invoices, "invoice_id")
+        return self.settlement_fact if "settlement" in name or "bank" in name else self.invoice_base
+
+    def control(self, name: str, columns: list[str]) -> DataFrame:
+        """The exceptions of one control, with the named columns."""
+        return C.apply_control(self.control_base(name), C.control_by_name(name, self.policy)[1], columns, self.policy)
 
     @cached_property
     def exceptions(self) -> DataFrame:

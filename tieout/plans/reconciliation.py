@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators import kpis
-from tieout.operators.controls import control_by_name
 from tieout.plans.model import ReconciliationModel
 from tieout.policy import DEFAULT_POLICY, Policy
+from tieout.sources.sourceset import NarrowSourceSet
 
 
 # Valued events feed the lifecycle, the invoice summary, settlement and ledger matching and
@@ -145,12 +145,33 @@ def settlement_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 
 # ------------------------------------------------------------------ controls
 
+#: The source tables that each control looks at.
+CONTROL_READS = {
+    "missing_capture": ("invoices", "payment_attempts", "financial_events"),
+    "capture_amount_mismatch": ("invoices", "financial_events", "fx_rates"),
+    "duplicate_capture": ("invoices", "financial_events", "fx_rates"),
+    "invalid_refund": ("financial_events", "fx_rates"),
+    "over_refund": ("financial_events", "fx_rates"),
+    "missing_settlement": ("financial_events", "settlement_items", "fx_rates"),
+    "late_settlement": ("financial_events", "settlement_items", "settlements", "fx_rates"),
+    "unmapped_product": ("invoices", "products", "financial_events", "fx_rates"),
+    "missing_event_posting": ("financial_events", "journal_lines", "fx_rates"),
+    "event_ledger_mismatch": ("financial_events", "journal_lines", "fx_rates"),
+    "unbalanced_event_journal": ("financial_events", "journal_lines"),
+    "settlement_total_mismatch": ("settlements", "settlement_items"),
+    "missing_bank_receipt": ("settlements", "statement_transactions"),
+    "bank_amount_mismatch": ("settlements", "statement_transactions"),
+    "missing_settlement_posting": ("settlements", "journal_lines"),
+    "settlement_ledger_mismatch": ("settlements", "journal_lines"),
+    "unbalanced_settlement_journal": ("settlements", "journal_lines"),
+    "missing_fx_rate": ("financial_events", "fx_rates"),
+    "fx_rate_outlier": ("financial_events", "settlement_items", "fx_rates"),
+}
+
+
 def _control(spark: SparkSession, source_dir: str, name: str, columns: list[str]) -> DataFrame:
-    m = ReconciliationModel(spark, source_dir)
-    kind, _ = control_by_name(name)
-    if kind == "event":
-        m.materialize(FAN_OUT_HUBS)
-    return m.control(name).select(*columns)
+    sources = NarrowSourceSet(spark, source_dir, CONTROL_READS[name])
+    return ReconciliationModel(spark, source_dir, sources=sources).control(name, columns)
 
 
 _STATUS = ["exception_status", "severity"]

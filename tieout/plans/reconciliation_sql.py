@@ -556,39 +556,39 @@ FROM expected e FULL OUTER JOIN fired f ON e.exception_code = f.exception_code
 """
 
 # The full queue: each control's rows with their entity's product, currency and lineage.
-# (code, entity type, control source, SQL, columns that SQL provides beyond entity_id,
+# (code, entity type, control, SQL, columns that SQL provides beyond entity_id,
 # business_date, exception_status and severity)
 _QUEUE_BRANCHES = [
-    ("MISSING_CAPTURE", "INVOICE", "invoice_payment_summary", MISSING_CAPTURE_SQL, ("amt", "obs", "exp", "diff")),
-    ("CAPTURE_AMOUNT_MISMATCH", "CAPTURE", "payment_reconciliation_fact", CAPTURE_AMOUNT_MISMATCH_SQL,
+    ("MISSING_CAPTURE", "INVOICE", "missing_capture", MISSING_CAPTURE_SQL, ("amt", "obs", "exp", "diff")),
+    ("CAPTURE_AMOUNT_MISMATCH", "CAPTURE", "capture_amount_mismatch", CAPTURE_AMOUNT_MISMATCH_SQL,
      ("amt", "obs", "exp", "diff")),
-    ("DUPLICATE_CAPTURE", "INVOICE", "invoice_payment_summary", DUPLICATE_CAPTURE_SQL, ("amt", "obs", "exp", "diff")),
-    ("INVALID_REFUND", "FINANCIAL_EVENT", "financial_event_reference", INVALID_REFUND_SQL, ("amt", "obs", "exp", "diff")),
-    ("OVER_REFUND", "CAPTURE", "capture_lifecycle", OVER_REFUND_SQL, ("amt", "obs", "exp", "diff")),
-    ("MISSING_SETTLEMENT", "FINANCIAL_EVENT", "financial_event_settlement_mapping", MISSING_SETTLEMENT_SQL,
+    ("DUPLICATE_CAPTURE", "INVOICE", "duplicate_capture", DUPLICATE_CAPTURE_SQL, ("amt", "obs", "exp", "diff")),
+    ("INVALID_REFUND", "FINANCIAL_EVENT", "invalid_refund", INVALID_REFUND_SQL, ("amt", "obs", "exp", "diff")),
+    ("OVER_REFUND", "CAPTURE", "over_refund", OVER_REFUND_SQL, ("amt", "obs", "exp", "diff")),
+    ("MISSING_SETTLEMENT", "FINANCIAL_EVENT", "missing_settlement", MISSING_SETTLEMENT_SQL,
      ("amt", "age")),
-    ("LATE_SETTLEMENT", "FINANCIAL_EVENT", "financial_event_settlement_mapping", LATE_SETTLEMENT_SQL, ("amt", "age")),
-    ("UNMAPPED_PRODUCT", "INVOICE", "invoice_product_mapping", UNMAPPED_PRODUCT_SQL, ("amt",)),
-    ("MISSING_LEDGER_POSTING", "FINANCIAL_EVENT", "financial_event_accounting_context", MISSING_EVENT_POSTING_SQL,
+    ("LATE_SETTLEMENT", "FINANCIAL_EVENT", "late_settlement", LATE_SETTLEMENT_SQL, ("amt", "age")),
+    ("UNMAPPED_PRODUCT", "INVOICE", "unmapped_product", UNMAPPED_PRODUCT_SQL, ("amt",)),
+    ("MISSING_LEDGER_POSTING", "FINANCIAL_EVENT", "missing_event_posting", MISSING_EVENT_POSTING_SQL,
      ("amt", "exp")),
-    ("LEDGER_AMOUNT_MISMATCH", "FINANCIAL_EVENT", "financial_event_accounting_context", EVENT_LEDGER_MISMATCH_SQL,
+    ("LEDGER_AMOUNT_MISMATCH", "FINANCIAL_EVENT", "event_ledger_mismatch", EVENT_LEDGER_MISMATCH_SQL,
      ("amt", "exp")),
-    ("UNBALANCED_JOURNAL", "FINANCIAL_EVENT", "financial_event_accounting_context", UNBALANCED_EVENT_JOURNAL_SQL,
+    ("UNBALANCED_JOURNAL", "FINANCIAL_EVENT", "unbalanced_event_journal", UNBALANCED_EVENT_JOURNAL_SQL,
      ("amt", "diff")),
-    ("SETTLEMENT_TOTAL_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact", SETTLEMENT_TOTAL_MISMATCH_SQL,
+    ("SETTLEMENT_TOTAL_MISMATCH", "SETTLEMENT", "settlement_total_mismatch", SETTLEMENT_TOTAL_MISMATCH_SQL,
      ("amt",)),
-    ("MISSING_BANK_RECEIPT", "SETTLEMENT", "settlement_reconciliation_fact", MISSING_BANK_RECEIPT_SQL,
+    ("MISSING_BANK_RECEIPT", "SETTLEMENT", "missing_bank_receipt", MISSING_BANK_RECEIPT_SQL,
      ("amt", "exp", "age")),
-    ("BANK_AMOUNT_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact", BANK_AMOUNT_MISMATCH_SQL,
+    ("BANK_AMOUNT_MISMATCH", "SETTLEMENT", "bank_amount_mismatch", BANK_AMOUNT_MISMATCH_SQL,
      ("amt", "obs", "exp", "diff", "age")),
-    ("MISSING_LEDGER_POSTING", "SETTLEMENT", "settlement_reconciliation_fact", MISSING_SETTLEMENT_POSTING_SQL,
+    ("MISSING_LEDGER_POSTING", "SETTLEMENT", "missing_settlement_posting", MISSING_SETTLEMENT_POSTING_SQL,
      ("amt", "exp")),
-    ("LEDGER_AMOUNT_MISMATCH", "SETTLEMENT", "settlement_reconciliation_fact", SETTLEMENT_LEDGER_MISMATCH_SQL,
+    ("LEDGER_AMOUNT_MISMATCH", "SETTLEMENT", "settlement_ledger_mismatch", SETTLEMENT_LEDGER_MISMATCH_SQL,
      ("amt",)),
-    ("UNBALANCED_JOURNAL", "SETTLEMENT", "settlement_reconciliation_fact", UNBALANCED_SETTLEMENT_JOURNAL_SQL,
+    ("UNBALANCED_JOURNAL", "SETTLEMENT", "unbalanced_settlement_journal", UNBALANCED_SETTLEMENT_JOURNAL_SQL,
      ("amt", "diff")),
-    ("MISSING_FX_RATE", "FINANCIAL_EVENT", "reference_fx_enrichment", MISSING_FX_RATE_SQL, ()),
-    ("FX_RATE_OUTLIER", "FINANCIAL_EVENT", "financial_event_settlement_mapping", FX_RATE_OUTLIER_SQL, ("amt",)),
+    ("MISSING_FX_RATE", "FINANCIAL_EVENT", "missing_fx_rate", MISSING_FX_RATE_SQL, ()),
+    ("FX_RATE_OUTLIER", "FINANCIAL_EVENT", "fx_rate_outlier", FX_RATE_OUTLIER_SQL, ("amt",)),
 ]
 _QUEUE_VALUES = {"amt": "exception_amount_eur", "obs": "observed_amount_eur", "exp": "expected_amount_eur",
                  "diff": "difference_amount_eur"}

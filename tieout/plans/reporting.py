@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators import kpis
 from tieout.operators import quality as Q
-from tieout.operators.controls import EXCEPTION_CODES
+from tieout.operators.controls import exception_codes
 from tieout.plans import checks
 from tieout.plans.model import ReconciliationModel
 from tieout.policy import DEFAULT_POLICY, Policy
@@ -91,7 +91,7 @@ def structural_gate(m: ReconciliationModel, marts: dict[str, DataFrame] | None =
         Q.check_keys_preserved("settlement_reconciliation_fact", m.sources.current("settlements").select("settlement_id"),
                                m.settlement_fact.select("settlement_id")),
     ]).agg(F.count(F.lit(1)).alias("n"))
-    policy = Q.check_exception_policy(m.exceptions, EXCEPTION_CODES, m.policy).agg(F.count(F.lit(1)).alias("n"))
+    policy = Q.check_exception_policy(m.exceptions, exception_codes(), m.policy).agg(F.count(F.lit(1)).alias("n"))
     parts = [
         _as_gate("grain", grain, F.lit("keys_lost_invented_or_duplicated"), F.col("n"), F.lit(0), F.col("n") == 0),
         _as_gate("policy", policy, F.lit("exception_policy_violations"), F.col("n"), F.lit(0), F.col("n") == 0),

@@ -59,3 +59,14 @@ class LoadedSourceSet(SourceSet):
     def current(self, name: str) -> DataFrame:
         return self.raw(name)
 
+
+
+class NarrowSourceSet(SourceSet):
+    """Source tables of a job that looks at few of them: the others are empty and never scanned."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, reads: tuple[str, ...]):
+        super().__init__(spark, source_dir)
+        self.reads = reads
+
+    def raw(self, name: str) -> DataFrame:
+        return super().raw(name) if name in self.reads else self.spark.createDataFrame([], super().raw(name).schema)
