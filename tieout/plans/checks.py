@@ -71,6 +71,14 @@ def _fanned(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLIC
     return m
 
 
+def _built(spark: SparkSession, source_dir: str) -> ReconciliationModel:
+    """A model whose facts, exceptions and daily mart are written once, for checks that hold
+    them against each other."""
+    m = ReconciliationModel(spark, source_dir)
+    m.materialize(("valued_events", "event_base", "settlement_bank", "settlement_fact", "payment_fact", "exceptions", "finance_daily"))
+    return m
+
+
 def _table_rows(sources: SourceSet, name: str) -> DataFrame:
     """Current rows of a source table; every row of the rate table."""
     return sources.fx_rates if name == "fx_rates" else sources.current(name)
@@ -187,7 +195,7 @@ def invariant_rules(m: ReconciliationModel) -> list:
 
 def invariants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recomputed row formulas: violations per rule (0 everywhere for a consistent build)."""
-    return Q.check_invariants(invariant_rules(_fanned(spark, source_dir)))
+    return Q.check_invariants(invariant_rules(_built(spark, source_dir)))
 
 
 def asof_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,7 +226,7 @@ def conservation_checks(m: ReconciliationModel) -> list:
 
 def conservation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice, capture and exception counts and valued EUR carried into the daily mart."""
-    return Q.scalar_checks(conservation_checks(_fanned(spark, source_dir)))
+    return Q.scalar_checks(conservation_checks(_built(spark, source_dir)))
 
 
 def clean_close_checks(m: ReconciliationModel) -> list:
@@ -246,7 +254,7 @@ def clean_close_checks(m: ReconciliationModel) -> list:
 
 def clean_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """The publication gate of a clean close: every check must pass (NULL fails)."""
-    return Q.gate_checks(clean_close_checks(_fanned(spark, source_dir)))
+    return Q.gate_checks(clean_close_checks(_built(spark, source_dir)))
 
 
 def coverage(spark: SparkSession, source_dir: str) -> DataFrame:

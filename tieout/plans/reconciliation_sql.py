@@ -621,9 +621,9 @@ st_ctx AS (SELECT settlement_id AS id, NULL::VARCHAR AS product_id, NULL::VARCHA
 EXCEPTION_QUEUE_SQL = _QUEUE_CONTEXT + " UNION ALL ".join(_queue_branch(*b) for b in _QUEUE_BRANCHES)
 
 EXCEPTION_REPORT_SQL = f"""
-SELECT exception_id, exception_code, exception_status, severity, entity_type, entity_id, business_date, product_id,
-  product_name, currency, exception_amount_eur, age_days, observed_amount_eur, expected_amount_eur,
-  difference_amount_eur, control_source
+SELECT severity, exception_status, exception_code, exception_id, entity_type, entity_id, business_date,
+  age_days, product_name, currency, exception_amount_eur, observed_amount_eur, expected_amount_eur,
+  difference_amount_eur, control_source, _batch_id
 FROM ({EXCEPTION_QUEUE_SQL})
 """
 
@@ -720,18 +720,11 @@ payment_daily AS (SELECT * EXCLUDE (reconciled_c, valued_c),
 
 PAYMENT_DAILY_SQL = _PAYMENT_DAILY + "SELECT * FROM payment_daily"
 
-_INVOICE_MEASURES = ["invoice_count", "paid_invoice_count", "uncollectible_invoice_count", "invoice_with_capture_count",
-                     "invoice_total_amount"]
-_PAYMENT_MEASURES = ["capture_count", "capture_amount", "valued_capture_amount_eur", "unvalued_capture_count",
-                     "refund_amount", "valued_refund_amount_eur", "chargeback_amount", "valued_chargeback_amount_eur",
-                     "net_payment_amount", "valued_net_payment_amount_eur", "reconciled_capture_count",
-                     "pending_capture_count", "open_break_capture_count", "excluded_capture_count",
-                     "reconciled_capture_amount_eur", "pending_capture_amount_eur", "open_break_capture_amount_eur",
-                     "excluded_capture_amount_eur"]
-_EXCEPTION_MEASURES = ["exception_count", "pending_exception_count", "open_break_exception_count",
-                       "resolved_exception_count", "critical_exception_count", "warning_exception_count",
-                       "info_exception_count", "gross_exception_amount_eur", "open_break_exception_amount_eur",
-                       "pending_exception_amount_eur"]
+_INVOICE_MEASURES = ["invoice_count", "invoice_with_capture_count", "invoice_total_amount"]
+_PAYMENT_MEASURES = [
+    "capture_count", "capture_amount", "valued_capture_amount_eur", "unvalued_capture_count", "valued_net_payment_amount_eur",
+    *[f"{status}_capture_{what}" for status in ("reconciled", "pending", "open_break", "excluded") for what in ("count", "amount_eur")]]
+_EXCEPTION_MEASURES = ["exception_count", "open_break_exception_count", "critical_exception_count", "open_break_exception_amount_eur"]
 
 
 def _filled(alias: str, m: str) -> str:
@@ -760,10 +753,11 @@ LEFT JOIN cur_products p ON p.product_id = k.product_id
 """
 
 DAILY_REPORT_SQL = f"""
-SELECT business_date, product_id, product_name, product_family, currency, invoice_count, capture_count, capture_amount,
-  valued_capture_amount_eur, unvalued_capture_count, reconciled_capture_amount_eur, open_break_capture_amount_eur,
-  amount_reconciliation_rate, refund_amount, chargeback_amount, exception_count, open_break_exception_count,
-  critical_exception_count, gross_exception_amount_eur
+SELECT business_date, product_id, product_name, currency, invoice_count, invoice_total_amount, capture_count,
+  capture_amount, valued_capture_amount_eur, valued_net_payment_amount_eur, unvalued_capture_count,
+  reconciled_capture_amount_eur, pending_capture_amount_eur, open_break_capture_amount_eur,
+  excluded_capture_amount_eur, amount_reconciliation_rate, exception_count, open_break_exception_count,
+  open_break_exception_amount_eur
 FROM ({FINANCE_DAILY_SQL})
 """
 
@@ -835,38 +829,24 @@ c AS (SELECT e.*, i.invoice_id AS inv_id, i.subscription_id, i.customer_id, i.pr
   WHERE e.event_type = 'CAPTURE'),
 r AS (SELECT *, CASE WHEN r8 <> 0 AND psp_fx_rate IS NOT NULL THEN
   {_half_up("((psp_fx_rate * 100000000)::HUGEINT - r8) * 100000000", "r8")} END AS ratio8 FROM c)
-SELECT financial_event_id AS capture_id, payment_attempt_id, invoice_id, subscription_id, customer_id, product_id,
-  product_name, product_family, mapped_id IS NOT NULL AS is_product_mapped, invoice_date, due_date, invoice_status,
-  invoice_currency, {_cents("total_minor")} AS invoice_total_amount, event_at AS capture_at, event_date AS capture_date,
-  currency AS capture_currency, {_cents("amount_minor")} AS capture_amount, {_cents("eur_c")} AS capture_amount_eur,
-  ref_date AS reference_fx_rate_date, (r8::DECIMAL(38,0) * 0.00000001)::DECIMAL(18,8) AS reference_fx_rate,
-  (event_date - ref_date)::INTEGER AS reference_fx_age_days,
-  CASE WHEN inv_id IS NOT NULL THEN coalesce(inv_capture_n, 0) END::INTEGER AS invoice_capture_count,
-  CASE WHEN inv_id IS NOT NULL THEN currency = invoice_currency END AS capture_currency_matches_invoice,
+SELECT financial_event_id AS capture_id, invoice_id, product_id, settlement_id, entry_id AS posted_journal_entry_id,
+  payment_attempt_id, provider_transaction_id, event_date AS capture_date, currency AS capture_currency,
+  {_cents("amount_minor")} AS capture_amount, {_cents("eur_c")} AS capture_amount_eur, refund_amount, refund_amount_eur,
+  chargeback_amount, chargeback_amount_eur, net_capture_amount, net_capture_amount_eur, invoice_currency,
+  {_cents("total_minor")} AS invoice_total_amount,
   CASE WHEN currency = invoice_currency THEN {_cents("amount_minor - total_minor")} END AS capture_minus_invoice_amount,
   CASE WHEN inv_id IS NULL THEN NULL WHEN currency <> invoice_currency THEN false ELSE amount_minor = total_minor END
     AS capture_amount_matches_invoice,
-  refund_count AS refund_event_count, refund_amount, refund_amount_eur, chargeback_count AS chargeback_event_count,
-  chargeback_amount, chargeback_amount_eur, net_capture_amount, net_capture_amount_eur, has_refund, has_chargeback,
-  coalesce(item_count, 0)::INTEGER AS settlement_item_count, coalesce(settlement_count, 0)::INTEGER AS settlement_count,
-  settlement_id, settlement_date, settlement_status, (settlement_date - event_date)::INTEGER AS settlement_delay_days,
-  {_cents("txn")} AS settlement_transaction_amount, {_cents("gross")} AS settlement_gross_eur_amount,
-  {_cents("fee")} AS settlement_fee_eur_amount, {_cents("net")} AS settlement_net_eur_amount, psp_fx_rate,
+  (settlement_date - event_date)::INTEGER AS settlement_delay_days,
   (ratio8::DECIMAL(38,0) * 0.00000001)::DECIMAL(18,8) AS psp_fx_rate_variance_ratio,
   abs(ratio8) > 3000000 AS is_fx_rate_outlier,
-  coalesce(entry_n, 0)::INTEGER AS journal_entry_match_count, posted_n::INTEGER AS posted_journal_entry_count,
-  entry_id AS posted_journal_entry_id, posted_pdate AS posted_posting_date,
-  (posted_pdate - event_date)::INTEGER AS accounting_posting_delay_days,
-  exp_dr AS expected_debit_account_code, exp_cr AS expected_credit_account_code,
-  {_cents("led_dr")} AS ledger_expected_debit_eur_amount, {_cents("led_cr")} AS ledger_expected_credit_eur_amount,
   {_cents("coalesce(led_dr, 0) - eur_c")} AS ledger_debit_minus_expected_amount_eur,
   {_cents("coalesce(led_cr, 0) - eur_c")} AS ledger_credit_minus_expected_amount_eur,
   CASE WHEN posted_n > 0 THEN {_cents("p_dr - p_cr")} END AS posted_journal_balance_difference_eur,
   CASE WHEN posted_n = 1 AND eur_c IS NOT NULL THEN
     abs(coalesce(led_dr, 0) - eur_c) <= 1 AND abs(coalesce(led_cr, 0) - eur_c) <= 1 END
     AS is_ledger_amount_within_tolerance,
-  CASE WHEN posted_n = 1 THEN abs(p_dr - p_cr) <= 1 END AS is_journal_balanced_within_tolerance,
-  provider_transaction_id, _loaded_at, _batch_id
+  CASE WHEN posted_n = 1 THEN abs(p_dr - p_cr) <= 1 END AS is_journal_balanced_within_tolerance
 FROM r
 """
 

@@ -111,10 +111,8 @@ def spec_of(name: str, df: DataFrame) -> TableSpec:
     return TableSpec(name, tuple((f.name, f.dataType) for f in df.schema.fields), "replace")
 
 
-DAILY_COUNTS = ["invoice_count", "capture_count", "unvalued_capture_count", "exception_count",
-                "open_break_exception_count", "critical_exception_count"]
-DAILY_AMOUNTS = ["capture_amount", "valued_capture_amount_eur", "reconciled_capture_amount_eur",
-                 "open_break_capture_amount_eur", "refund_amount", "chargeback_amount", "gross_exception_amount_eur"]
+DAILY_COUNTS = [c for c in kpis.DAILY_REPORT_COLUMNS if c.endswith("_count")]
+DAILY_AMOUNTS = [c for c in kpis.DAILY_REPORT_COLUMNS if c.endswith(("_amount", "_amount_eur"))]
 TIE_OUT_TOLERANCE = Decimal("0.01")
 
 
