@@ -18,8 +18,8 @@ from tieout.session import new_run_dir
 
 #: Payload bytes from which an equal payload is stored once only.
 REVISIT_BYTES = 100
-#: Raw payload bytes per archive file, and captures per compressed index block.
-FILE_BYTES, BLOCK_CAPTURES = 64_000_000, 3000
+#: Records per archive file at most, and captures per compressed index block.
+FILE_RECORDS, BLOCK_CAPTURES = 10_000, 3000
 #: Archive bytes unpacked at a time.
 FEED = 4096
 #: An empty gzip member. Readers skip it, so it may separate the members that the text writer joins.
@@ -100,7 +100,6 @@ def write_archives(pages: DataFrame) -> str:
     they may lie in any store that Spark writes to.
     """
     spark = pages.sparkSession
-    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -112,8 +111,9 @@ def write_archives(pages: DataFrame) -> str:
                 "Content-Type": "text/html"}, row.html.encode("utf-8", "surrogatepass")) for row in batch.itertuples()]})
 
     path = new_run_dir(spark, "archives")
-    rows = plan_records(pages).repartition(max(1, -(-total // FILE_BYTES))).mapInPandas(packed, "value binary")
-    rows.select(F.col("value").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(path)
+    rows = plan_records(pages).mapInPandas(packed, "value binary")
+    lines = rows.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", FILE_RECORDS)
+    lines.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(path)
     return path
 
 
