@@ -78,6 +78,17 @@ def test_repeated_strings_equal_the_plain_search(spark, monkeypatch, crowd):
     assert got == plain_repeats(texts, 50)
 
 
+def test_long_texts_are_hashed_in_pieces_without_losing_windows(monkeypatch):
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 300)
+    texts = [prose(i, n).encode() for i, n in enumerate((0, 5, 9, 200, 1000, 10))] + [prose(4, 1000).encode()[37:]]
+    gram_of, seen = {}, []
+    for gram, owner, start, windows in zip(*(x.tolist() for x in substrings.window_runs(texts, 50))):
+        for at in range(start, start + windows):
+            seen.append((owner, at))
+            assert gram_of.setdefault(texts[owner][at:at + 50], gram) == gram
+    assert sorted(seen) == [(i, at) for i, t in enumerate(texts) for at in range(len(t) - 49)]
+
+
 def test_texts_without_their_repeats(spark):
     long = "ü" * 60
     docs = table(spark, {1: "start " + long, 2: "x" + long + "y", 3: None, 4: "start " + long, None: "start " + long})

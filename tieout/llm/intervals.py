@@ -24,16 +24,19 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     padded = np.concatenate([symbols.astype(np.int64), np.zeros(known, np.int64)])
     key = np.zeros(n, np.int64)
     for i in range(known):
-        key = (key << 9) | padded[i:i + n]
+        key <<= 9
+        key |= padded[i:i + n]
+    del padded
     while True:
         order = np.argsort(key)
         if known >= depth:
             return order
         ranked = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.r_[1, ranked[1:] != ranked[:-1]])
-        if rank[order[-1]] == n:
+        new = np.r_[True, ranked[1:] != ranked[:-1]]
+        if new.all():
             return order
+        rank = ranked  # written over, as both arrays are as long as the text
+        rank[order] = np.cumsum(new)
         key = rank * (n + 1)
         key[:n - known] += rank[known:]
         known *= 2

@@ -18,7 +18,7 @@ from tieout.llm.storage import written
 #: Bytes of the strings by whose hash the windows of a text are dealt out.
 GRAM = 20
 #: Text hashed at a time, text bytes per bucket, and documents from which a gram is split further.
-CHUNK_BYTES, BUCKET_BYTES, CROWD = 2_000_000, 8_000_000, 200_000
+CHUNK_BYTES, BUCKET_BYTES, CROWD = 250_000, 8_000_000, 200_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEP_BACK = np.uint64(pow(int(STEP), -1, 2**64))
 REGIONS = "bucket int, texts binary, grams binary, sizes binary, docs binary, starts binary, cut_docs binary, cut_starts binary, cut_ends binary"
@@ -32,7 +32,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all ``width``-byte strings of ``data``."""
-    room = max(CHUNK_BYTES, len(data))
+    room = max(2 * CHUNK_BYTES, len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(int(STEP), room)[:len(data)], out=sums[1:])
     hashes = sums[width:] - sums[:-width]
@@ -56,27 +56,30 @@ def window_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray
     """Runs of neighbouring windows of ``length`` bytes that share their smallest gram.
 
     Returns each run's gram hash, text number, first window and number of windows. Equal
-    windows have the same smallest gram, wherever they stand.
+    windows have the same smallest gram, wherever they stand. Texts above ``CHUNK_BYTES``
+    are read in pieces that together hold every window once, so a run may end at a piece's end.
     """
+    pieces = [(i, at, text[at:at + CHUNK_BYTES + length - 1]) for i, text in enumerate(texts)
+              for at in range(0, len(text) - length + 1, CHUNK_BYTES)]
     found: list[tuple[np.ndarray, ...]] = []
-    at = 0
-    while at < len(texts):
-        upto, size = at, 0
-        while upto < len(texts) and (upto == at or size + len(texts[upto]) <= CHUNK_BYTES):
-            size += len(texts[upto])
+    done = 0
+    while done < len(pieces):
+        upto, size = done, 0
+        while upto < len(pieces) and (upto == done or size + len(pieces[upto][2]) <= CHUNK_BYTES):
+            size += len(pieces[upto][2])
             upto += 1
-        sizes = np.fromiter(map(len, texts[at:upto]), np.int64, upto - at)
-        if size >= length:
-            data = np.frombuffer(b"".join(texts[at:upto]), np.uint8)
-            least = smallest_in_windows(gram_hashes(data, GRAM), length - GRAM + 1)
-            ends = np.cumsum(sizes)
-            owner = np.repeat(np.arange(at, upto), sizes)[:len(least)]
-            inside = np.arange(len(least)) + length <= ends[owner - at]
-            new = np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | ~inside[:-1]] & inside
-            heads = np.flatnonzero(new)
-            stops = np.minimum(np.r_[heads[1:], len(least)], ends[owner[heads] - at] - length + 1)
-            found.append((least[heads], owner[heads], heads - (ends - sizes)[owner[heads] - at], stops - heads))
-        at = upto
+        number, offset, parts = zip(*pieces[done:upto])
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        least = smallest_in_windows(gram_hashes(np.frombuffer(b"".join(parts), np.uint8), GRAM), length - GRAM + 1)
+        ends = np.cumsum(sizes)
+        owner = np.repeat(np.arange(len(parts)), sizes)[:len(least)]
+        inside = np.arange(len(least)) + length <= ends[owner]
+        new = np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | ~inside[:-1]] & inside
+        heads = np.flatnonzero(new)
+        of = owner[heads]
+        stops = np.minimum(np.r_[heads[1:], len(least)], ends[of] - length + 1)
+        found.append((least[heads], np.array(number)[of], heads - (ends - sizes)[of] + np.array(offset)[of], stops - heads))
+        done = upto
     if not found:
         return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -122,8 +125,11 @@ def shared_grams(docs: DataFrame, length: int, total: int, crowd: int) -> tuple[
 
     def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         single, several, times = (np.frombuffer(b"".join(rows[c]), np.uint32) for c in ("single", "several", "times"))
-        grams, at = np.unique(np.concatenate([single, several]), return_inverse=True)
-        docs_with = np.bincount(at, np.concatenate([np.ones(len(single)), times]), len(grams))
+        grams, times = np.concatenate([single, several]), np.concatenate([np.ones(len(single), np.uint32), times])
+        order = np.argsort(grams, kind="stable")
+        grams, times = grams[order], times[order]
+        edges = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+        grams, docs_with = grams[edges], np.add.reduceat(times, edges, dtype=np.int64)
         slots = np.zeros(2 ** (table_bits - bucket_bits), bool)
         slots[grams[docs_with > 1] >> np.uint32(32 - table_bits + bucket_bits)] = True
         crowded = grams[docs_with >= crowd].astype(np.uint64) + (np.uint64(key[0]) << np.uint64(32))
