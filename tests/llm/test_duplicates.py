@@ -6,6 +6,7 @@ import gzip
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,18 @@ def test_long_texts_are_hashed_in_pieces_without_losing_windows(monkeypatch):
     assert sorted(seen) == [(i, at) for i, t in enumerate(texts) for at in range(len(t) - 49)]
 
 
+def test_sorting_suffixes_in_batches_finds_the_same_cuts(monkeypatch):
+    shared = prose(99, 60)
+    docs = pd.DataFrame({"doc_id": range(80), "text": [f"{prose(i, 20)} {shared[i % 13:250 - i % 17]} {prose(i % 9, 25)}" for i in range(80)]})
+    everything = np.full(2**17, 255, np.uint8), np.empty(0, np.uint64), np.uint64(2**64 - 1)
+    rows = substrings.emit_regions(docs, 50, *everything, 1)
+    found = []
+    for size in (1, 3000, 10**9):
+        monkeypatch.setattr(substrings, "SORT_BYTES", size)
+        found.append(sorted(substrings.bucket_cuts(rows, 50).itertuples(index=False, name=None)))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_texts_without_their_repeats(spark):
     long = "ü" * 60
     docs = table(spark, {1: "start " + long, 2: "x" + long + "y", 3: None, 4: "start " + long, None: "start " + long})

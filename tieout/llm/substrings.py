@@ -19,6 +19,8 @@ from tieout.llm.storage import written
 GRAM = 20
 #: Text hashed at a time, text bytes per bucket, and documents from which a gram is split further.
 CHUNK_BYTES, BUCKET_BYTES, CROWD = 250_000, 8_000_000, 200_000
+#: Text whose suffixes are sorted at a time; the strings of one gram stay together.
+SORT_BYTES = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEP_BACK = np.uint64(pow(int(STEP), -1, 2**64))
 REGIONS = "bucket int, texts binary, grams binary, sizes binary, docs binary, starts binary, cut_docs binary, cut_starts binary, cut_ends binary"
@@ -184,6 +186,14 @@ def hash_of(window: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), "little")
 
 
+def by_gram(strings: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The strings in batches of about ``SORT_BYTES``, all strings of a gram in the same one."""
+    strings = strings[np.argsort(grams[strings], kind="stable")]
+    heads = np.flatnonzero(np.r_[True, np.diff(grams[strings]) != 0][:len(strings)])
+    batch = (np.cumsum(sizes[strings]) // SORT_BYTES)[heads]
+    return np.split(strings, heads[1:][np.diff(batch) > 0]) if len(strings) else []
+
+
 def bucket_cuts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """What to cut from the documents of one bucket: ``doc_id, start, end``."""
     sizes, docs, starts, *cut = (np.frombuffer(b"".join(rows[c]), np.int64) for c in (
@@ -198,9 +208,12 @@ def bucket_cuts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     gram = np.empty(len(distinct), np.uint64)
     gram[which] = grams
     _, of_gram, strings = np.unique(gram, return_inverse=True, return_counts=True)
-    mixed = np.flatnonzero(strings[of_gram] > 1)  # a string that is alone with its gram shares no part with another
-    if len(mixed):
-        texts = list(distinct)
+    texts = list(distinct)
+    own = np.flatnonzero(~later)
+    own = own[np.argsort(which[own], kind="stable")]
+    own_string = which[own]
+    several = np.flatnonzero(strings[of_gram] > 1)  # a string that is alone with its gram shares no part with another
+    for mixed in by_gram(several, of_gram, np.fromiter(map(len, texts), np.int64, len(texts))):
         holder, heads = first_holders([texts[i] for i in mixed], first[mixed], length)
         spans = np.diff(np.r_[heads, len(holder)])
         gone = holder < np.repeat(first[mixed], spans)
@@ -208,9 +221,7 @@ def bucket_cuts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         part = np.searchsorted(heads, begin, side="right") - 1
         string = mixed[part]
-        own = np.flatnonzero(~later)
-        own = own[np.argsort(which[own], kind="stable")]
-        low, high = np.searchsorted(which[own], string), np.searchsorted(which[own], string, side="right")
+        low, high = np.searchsorted(own_string, string), np.searchsorted(own_string, string, side="right")
         each = np.repeat(np.arange(len(part)), high - low)
         row = own[np.repeat(low, high - low) + np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)]
         offset = starts[row] - heads[part[each]]
