@@ -156,6 +156,23 @@ def test_extract_delivery_folder_is_verified_against_its_manifest(spark):
     assert got == {"invoices": "COUNT_MISMATCH"}
 
 
+@pytest.mark.parametrize("change", ["swapped", "renamed", "missing", "case"])
+def test_a_wrong_header_is_reported_and_other_tables_are_still_checked(spark, change):
+    from tieout.sources import extract_delivery
+
+    names = SPECS["products"].column_names
+    header = {"swapped": [names[1], names[0], *names[2:]], "renamed": ["item", *names[1:]], "missing": names[:-1],
+              "case": [names[0].upper(), *names[1:]]}[change]
+    run_dir = tempfile.mkdtemp(prefix="delivery-")
+    for name, columns in (("products", header), ("invoices", SPECS["invoices"].column_names)):
+        with open(f"{run_dir}/{name}.csv", "w") as f:
+            f.write(",".join(columns) + "\n" + "X1" + "," * (len(columns) - 1) + "\n")
+    counts = spark.createDataFrame([("products", 1), ("invoices", 1)], "source_table string, file_rows bigint")
+    extract_delivery.write_manifest(spark, run_dir, "r3", counts)
+    got = {r["source_table"]: r["status"] for r in extract_delivery.verify_extract_delivery(spark, run_dir).collect()}
+    assert got == {"products": "BAD_HEADER", "invoices": "OK"}
+
+
 def test_extract_delivery_load_is_idempotent(spark):
     from tieout.sources import extract_delivery, manifest
 
