@@ -156,6 +156,16 @@ def test_extract_delivery_folder_is_verified_against_its_manifest(spark):
     assert got == {"invoices": "COUNT_MISMATCH"}
 
 
+def test_a_leading_hash_is_written_as_it_is(spark):
+    spec = SPECS["products"]
+    path = tempfile.mkdtemp(prefix="extract-") + "/products"
+    df = _df(spark, "products", [row("products", product_id="#1", product_name="a")])
+    extracts.write_extract(df, path, spec)
+    lines = {r["value"] for r in spark.read.text(path).collect()}  # each part file has a header
+    assert lines == {extracts.header_line(spec), extracts.canonical_lines(df, spec).first()["line"]}
+    assert extracts.read_extract(spark, path, spec).first()["product_id"] == "#1"
+
+
 @pytest.mark.parametrize("change", ["swapped", "renamed", "missing", "case"])
 def test_a_wrong_header_is_reported_and_other_tables_are_still_checked(spark, change):
     from tieout.sources import extract_delivery
