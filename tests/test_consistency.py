@@ -3,6 +3,8 @@ union of the controls, and the daily mart conserves counts and amounts."""
 
 from __future__ import annotations
 
+import copy
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,24 @@ def test_daily_mart_conserves_and_formulas_hold(model):
     assert inv == []
 
 
+@pytest.mark.parametrize("rule,fact,flag", [
+    ("fx_outlier_flag", "payment_fact", "is_fx_rate_outlier"),
+    ("payment_ledger_flag", "payment_fact", "is_ledger_amount_within_tolerance"),
+    ("settlement_totals_flag", "settlement_fact", "is_settlement_total_within_tolerance"),
+    ("settlement_bank_flag", "settlement_fact", "is_bank_amount_within_tolerance"),
+    ("settlement_ledger_flag", "settlement_fact", "is_ledger_amount_within_tolerance"),
+    ("settlement_journal_flag", "settlement_fact", "is_journal_balanced_within_tolerance"),
+])
+def test_a_falsified_flag_is_reported(model, rule, fact, flag):
+    wrong = copy.copy(model)
+    # Falsified for the test: true becomes false, false and NULL become true.
+    wrong.__dict__[fact] = getattr(model, fact).withColumn(flag, ~F.coalesce(F.col(flag), F.lit(False)))
+    rules = [r for r in checks.invariant_rules(wrong) if r[0].endswith("_flag")]
+    rows = {r.rule: r for r in Q.check_invariants(rules).collect()}
+    assert rows[rule].violations == rows[rule].checked_rows > 0
+    assert not any(r.violations for name, r in rows.items() if name != rule)
+
+
 def test_every_capture_is_classified_once(model):
     classified = model.classified
     assert classified.count() == model.payment_fact.count()

@@ -156,6 +156,7 @@ def invariant_rules(m: ReconciliationModel) -> list:
     pf, sf, daily = m.payment_fact, m.settlement_fact, m.finance_daily
     t = F.col("event_type")
     tol = dec(m.policy.tolerance)
+    one_settlement_posting = F.col("posted_journal_entry_count") == 1
     expected_sign = (
         F.when(t == "CAPTURE", F.col("event_amount"))
         .when(t.isin("REFUND", "CHARGEBACK"), -F.col("event_amount"))
@@ -186,6 +187,24 @@ def invariant_rules(m: ReconciliationModel) -> list:
             F.when(F.col("gross_amount").isNotNull() & F.col("fee_amount").isNotNull() & F.col("net_payout_amount").isNotNull(),
                    (F.abs(F.col("gross_difference")) <= tol) & (F.abs(F.col("fee_difference")) <= tol)
                    & (F.abs(F.col("net_difference")) <= tol)))),
+        # A capture's fact names its posted entry only if there is exactly one.
+        ("payment_ledger_flag", pf, Q.differs(
+            F.col("is_ledger_amount_within_tolerance"),
+            F.when(F.col("posted_journal_entry_id").isNotNull() & F.col("capture_amount_eur").isNotNull(),
+                   (F.abs(F.col("ledger_debit_minus_expected_amount_eur")) <= tol)
+                   & (F.abs(F.col("ledger_credit_minus_expected_amount_eur")) <= tol)))),
+        ("settlement_bank_flag", sf, Q.differs(
+            F.col("is_bank_amount_within_tolerance"),
+            F.when((F.col("eligible_count") == 1) & F.col("bank_amount").isNotNull(),
+                   F.abs(F.col("bank_amount") - F.col("net_payout_amount")) <= tol))),
+        ("settlement_ledger_flag", sf, Q.differs(
+            F.col("is_ledger_amount_within_tolerance"),
+            F.when(one_settlement_posting, (F.abs(F.col("ledger_bank_minus_net_payout_eur")) <= tol)
+                   & (F.abs(F.col("ledger_fee_minus_fee_eur")) <= tol)
+                   & (F.abs(F.col("ledger_clearing_minus_gross_eur")) <= tol)))),
+        ("settlement_journal_flag", sf, Q.differs(
+            F.col("is_journal_balanced_within_tolerance"),
+            F.when(one_settlement_posting, F.abs(F.col("posted_journal_balance_difference_eur")) <= tol))),
         ("daily_status_counts", daily, status_counts != F.col("capture_count")),
         ("daily_status_amounts", daily, status_amounts != F.col("valued_capture_amount_eur")),
         ("reconciliation_rate_formula", daily, Q.differs(rate, recomputed_rate)),

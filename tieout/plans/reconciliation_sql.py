@@ -870,10 +870,14 @@ rules AS (
   UNION ALL SELECT 6, 'capture_difference', (SELECT count(*) FROM pf WHERE capture_currency = invoice_currency), 0
   UNION ALL SELECT 7, 'fx_outlier_flag', (SELECT count(*) FROM pf), 0
   UNION ALL SELECT 8, 'settlement_totals_flag', (SELECT count(*) FROM cur_settlements), 0
-  UNION ALL SELECT 9, 'daily_status_counts', (SELECT count(*) FROM fd), 0
-  UNION ALL SELECT 10, 'daily_status_amounts', (SELECT count(*) FROM fd), 0
-  UNION ALL SELECT 11, 'reconciliation_rate_formula', (SELECT count(*) FROM fd), 0
-  UNION ALL SELECT 12, 'reconciliation_rate_range', (SELECT count(*) FROM fd WHERE amount_reconciliation_rate IS NOT NULL),
+  UNION ALL SELECT 9, 'payment_ledger_flag', (SELECT count(*) FROM pf), 0
+  UNION ALL SELECT 10, 'settlement_bank_flag', (SELECT count(*) FROM cur_settlements), 0
+  UNION ALL SELECT 11, 'settlement_ledger_flag', (SELECT count(*) FROM cur_settlements), 0
+  UNION ALL SELECT 12, 'settlement_journal_flag', (SELECT count(*) FROM cur_settlements), 0
+  UNION ALL SELECT 13, 'daily_status_counts', (SELECT count(*) FROM fd), 0
+  UNION ALL SELECT 14, 'daily_status_amounts', (SELECT count(*) FROM fd), 0
+  UNION ALL SELECT 15, 'reconciliation_rate_formula', (SELECT count(*) FROM fd), 0
+  UNION ALL SELECT 16, 'reconciliation_rate_range', (SELECT count(*) FROM fd WHERE amount_reconciliation_rate IS NOT NULL),
     (SELECT count(*) FROM fd WHERE amount_reconciliation_rate < 0 OR amount_reconciliation_rate > 1))
 SELECT rule, n::BIGINT AS checked_rows, bad::BIGINT AS violations FROM rules
 """
