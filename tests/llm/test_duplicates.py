@@ -166,3 +166,16 @@ def test_archives_come_back_whole_and_by_url(spark):
     assert gzip.decompress(archives.EMPTY_MEMBER) == b""
     none = archives.write_archives(frame.limit(0))
     assert archives.read_captures(spark, none, archives.index_archives(spark, none)[0]).count() == 0
+
+
+def test_a_url_is_looked_up_without_loading_whole_archives(spark):
+    frame = spark.createDataFrame([(i, f"https://example.com/{i}", prose(i, 50)) for i in range(20)], "page_id long, url string, html string")
+    path = archives.write_archives(frame)
+    index, directory = archives.index_archives(spark, path)
+    keys = [tuple(r) for r in directory.orderBy("first_key").collect()]
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 10)  # Spark now refuses to load a whole archive
+    try:
+        assert [body for _, body in archives.look_up(spark, path, index, keys, "https://example.com/7")] == [prose(7, 50).encode()]
+    finally:
+        spark.conf.unset(limit)

@@ -160,6 +160,17 @@ def block_captures(block: bytes) -> list[list]:
     return json.loads(zlib.decompress(block))
 
 
+def read_range(spark: SparkSession, file: str, at: int, size: int) -> bytes:
+    """``size`` bytes of a file from offset ``at``, out of any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        stream.seek(at)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def look_up(spark: SparkSession, path: str, index: DataFrame, directory: list[tuple[str, str]], url: str) -> list[tuple[dict[str, str], bytes]]:
     """All records of one URL: search the directory, read the blocks it names, then the records' ranges.
 
@@ -169,14 +180,8 @@ def look_up(spark: SparkSession, path: str, index: DataFrame, directory: list[tu
     upto = bisect_right([first for first, _ in directory], key)
     firsts = [first for first, last in directory[:upto] if last >= key]
     places = [c for row in index.filter(F.col("first_key").isin(firsts)).collect() for c in block_captures(row.captures) if c[0] == key]
-    found = []
-    for file in sorted({c[1] for c in places}):
-        ranges = F.array(*[F.struct(F.lit(c[2]).alias("at"), F.lit(c[3]).alias("size")) for c in places if c[1] == file])
-        name = file.rsplit("/", 1)[-1]
-        cut = F.transform(ranges, lambda r: F.substring(F.col("content"), (r["at"] + 1).cast("int"), r["size"].cast("int")))
-        data = spark.read.format("binaryFile").option("pathGlobFilter", name).load(path).select(cut.alias("parts")).first()
-        found += [parsed(zlib.decompress(bytes(part), wbits=31)) for part in data.parts]
-    return found
+    return [parsed(zlib.decompress(read_range(spark, f"{path}/{file.rsplit('/', 1)[-1]}", at, size), wbits=31))
+            for _, file, at, size in sorted(places)]
 
 
 def read_captures(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
