@@ -179,3 +179,12 @@ def test_a_url_is_looked_up_without_loading_whole_archives(spark):
         assert [body for _, body in archives.look_up(spark, path, index, keys, "https://example.com/7")] == [prose(7, 50).encode()]
     finally:
         spark.conf.unset(limit)
+
+
+def test_pages_keep_their_ids_next_to_a_page_without_one(spark):
+    big = 2**60 + 1
+    pages = [(12, "a", "small"), (None, "b", "small"), (big, "c", prose(1, 50)), (big + 2, "d", prose(1, 50)), (None, "e", prose(1, 50))]
+    path = archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    got = archives.read_captures(spark, path, archives.index_archives(spark, path)[0]).collect()
+    want = [(12, "response", None), (None, "response", None), (big, "response", None), (big + 2, "revisit", big), (None, "response", None)]
+    assert sorted(((r.page_id, r.record_type, r.refers_to) for r in got), key=str) == sorted(want, key=str)

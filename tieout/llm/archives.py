@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.storage import written
@@ -75,8 +75,13 @@ def parsed(text: bytes) -> tuple[dict[str, str], bytes]:
     return head, rest[:int(head["Content-Length"])]
 
 
+def record_id(page_id: str) -> Column:
+    """The WARC record id of a page, made in Spark as pandas holds integers next to nulls as floats; NULL for a NULL page id."""
+    return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
+
+
 def plan_records(pages: DataFrame) -> DataFrame:
-    """Every page with the digest of its payload and the page that stores it.
+    """Every page's record id and payload digest, and the record that stores its payload.
 
     Of equal payloads of at least ``REVISIT_BYTES`` the page with the smallest id stores the
     payload and the others refer to it.
@@ -89,7 +94,8 @@ def plan_records(pages: DataFrame) -> DataFrame:
     revisits = (digests.join(stored, (F.col("digest") == F.col("stored_digest")) & (F.col("page_id") > F.col("stored_page")))
                 .select(F.col("page_id").alias("revisit_page"), "stored_page").distinct())
     return (pages.select("page_id", "url", payload.alias("html")).join(revisits, F.col("page_id") == F.col("revisit_page"), "left")
-            .select("page_id", "url", "stored_page", F.when(F.col("stored_page").isNull(), F.col("html")).otherwise("").alias("html"),
+            .select(F.coalesce(record_id("page_id"), F.lit("<urn:page:none>")).alias("record"), record_id("stored_page").alias("stored_record"),
+                    "url", F.when(F.col("stored_page").isNull(), F.col("html")).otherwise("").alias("html"),
                     F.octet_length("html").cast("long").alias("payload_bytes"), F.sha2("html", 256).alias("digest")))
 
 
@@ -104,10 +110,10 @@ def write_archives(pages: DataFrame) -> str:
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"value": [member({
-                "WARC-Type": "response" if pd.isna(row.stored_page) else "revisit", "WARC-Record-ID": f"<urn:page:{row.page_id}>",
+                "WARC-Type": "response" if row.stored_record is None else "revisit", "WARC-Record-ID": row.record,
                 "WARC-Date": DATE, "WARC-Target-URI": one_line(row.url) if row.url else None,
                 "WARC-Payload-Digest": f"sha256:{row.digest}", "Payload-Length": row.payload_bytes,
-                "WARC-Refers-To": None if pd.isna(row.stored_page) else f"<urn:page:{int(row.stored_page)}>",
+                "WARC-Refers-To": row.stored_record,
                 "Content-Type": "text/html"}, row.html.encode("utf-8", "surrogatepass")) for row in batch.itertuples()]})
 
     path = new_run_dir(spark, "archives")
@@ -203,8 +209,8 @@ def read_captures(spark: SparkSession, path: str, index: DataFrame) -> DataFrame
             if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
                 raise ValueError(f"the payload of {head['WARC-Record-ID']} is damaged")
             rows.append((_page(head["WARC-Record-ID"]), int(head["Payload-Length"]), digest, kind, _page(refers)))
-        return pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]).astype(
-            {"page_id": "Int64", "refers_to": "Int64"})
+        return pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"], dtype=object).astype(
+            {"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     places = index.select("captures").mapInPandas(listed, "file string, at long, size long")
     return read_files(spark, path).groupBy("file").cogroup(places.groupBy("file")).applyInPandas(
