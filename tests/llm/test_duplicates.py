@@ -41,6 +41,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, a), (3, d), (None, d), (4, None), (4, None), (None, "")]
+    kept = first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (4, None)], key=str)
+
+
 @pytest.mark.parametrize("blocks", [1, 2, 4])
 def test_every_way_of_hashing_balls_finds_the_same_groups(spark, blocks):
     pick = np.random.default_rng(3)

@@ -90,6 +90,14 @@ def fingerprint_links(prints: DataFrame, radius: int, blocks: int = 2) -> DataFr
     return emitted.groupBy(group).applyInPandas(lambda bucket: bucket_links(bucket, radius), "a long, b long").distinct()
 
 
+def rooted_prints(hashed: DataFrame, radius: int) -> DataFrame:
+    """Each distinct fingerprint with its smallest document id and the fingerprint that stands for its group: ``print, first_doc, root``."""
+    prints = written(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
+    roots = smallest_reachable(fingerprint_links(prints.select("fingerprint"), radius))
+    return prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("print"), "first_doc", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``radius`` bits.
 
@@ -99,19 +107,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     Repeated rows stay repeated.
     """
     hashed = written(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    prints = written(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    roots = smallest_reachable(fingerprint_links(prints.select("fingerprint"), radius))
-    rooted = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("print"), "first_doc", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = rooted_prints(hashed, radius)
     firsts = rooted.groupBy(F.col("root").alias("first_root")).agg(F.min("first_doc").alias("component_id"))
     groups = rooted.join(firsts, F.col("root") == F.col("first_root")).select("print", "component_id")
     return hashed.join(groups, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; columns unchanged."""
-    others = near_duplicates(docs, shingle, radius).filter("doc_id <> component_id").select(F.col("doc_id").alias("other_doc"))
-    return docs.join(others, F.col("doc_id") == F.col("other_doc"), "left_anti")
+    """One row of each group of near duplicates, the one with the smallest id; columns unchanged.
+
+    Rows without an id come after all others, and rows of one id are told apart by their texts.
+    Of rows that repeat both id and text, one stays.
+    """
+    digest = F.unhex(F.md5("text"))
+    hashed = written(docs.select("doc_id", digest.alias("digest"), fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    rows = written(hashed.groupBy("doc_id", "digest", "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+                   .join(rooted_prints(hashed, radius), F.col("fingerprint") == F.col("print"))
+                   .select("root", "copies", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest").alias("row")), "grouped-rows")
+    firsts = rows.groupBy(F.col("root").alias("first_root")).agg(F.min("row").alias("first"))
+    # Only rows that go or repeat are joined with the texts; they are far fewer than those that stay.
+    others = written(rows.join(firsts, F.col("root") == F.col("first_root")).withColumn("is_first", F.col("row").eqNullSafe(F.col("first")))
+                     .filter(~F.col("is_first") | (F.col("copies") > 1))
+                     .select(F.col("row.doc_id").alias("other_doc"), F.col("row.digest").alias("other_digest"), "is_first"), "other-rows")
+    repeated = written(others.filter("is_first"), "repeated-rows")
+    same = F.col("doc_id").eqNullSafe(F.col("other_doc")) & digest.eqNullSafe(F.col("other_digest"))
+    return docs.join(others, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def grouped_documents(spark: SparkSession, source_dir: str) -> DataFrame:
