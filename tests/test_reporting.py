@@ -28,3 +28,18 @@ def test_an_altered_sheet_fails_the_tie_out(spark, marts):
     paths = reporting.write_report(wrong, exceptions.limit(3), new_run_dir(spark, "report"))
     failed = {r["check"] for r in reporting.tie_out(spark, paths, daily, exceptions).collect() if not r.passed}
     assert {"daily_report.capture_count", "exception_report.rows"} <= failed and "daily_report.rows" not in failed
+
+
+def test_the_gate_judges_the_written_settlement_fact(spark, odd_dir, marts):
+    flag = "is_bank_amount_within_tolerance"
+    wrong = marts["settlement_reconciliation_fact"].withColumn(flag, ~F.coalesce(F.col(flag), F.lit(False)))  # falsified for the test
+    m = ReconciliationModel(spark, odd_dir)
+    m.materialize(("valued_events",))
+    gate = reporting.structural_gate(m, marts | {"settlement_reconciliation_fact": wrong}).collect()
+    assert [r["check"] for r in gate if not r.passed] == ["settlement_bank_flag"]
+
+
+def test_a_load_with_rejected_batches_does_not_pass(spark, odd_dir):
+    rows = reporting.nightly_reconciliation_run(spark, odd_dir).filter("step = 'load'").collect()
+    assert rows and all(r.passed == (r.expected == "rejected batches 0") for r in rows)
+    assert not all(r.passed for r in rows)

@@ -78,6 +78,7 @@ def structural_gate(m: ReconciliationModel, marts: dict[str, DataFrame] | None =
     """Checks whose failure means the build itself is wrong: one row per check."""
     if marts is not None:
         m.__dict__["payment_fact"] = marts["payment_reconciliation_fact"]
+        m.__dict__["settlement_fact"] = marts["settlement_reconciliation_fact"]
         m.__dict__["exceptions"] = marts["exception_queue"]
         m.__dict__["finance_daily"] = marts["finance_daily"]
     events = m.sources.current("financial_events")
@@ -195,7 +196,7 @@ def nightly_reconciliation_run(spark: SparkSession, source_dir: str, policy: Pol
         F.lit("load").alias("step"), F.concat(F.col("source_table"), F.lit(".current_rows")).alias("check"),
         F.col("current_rows").cast("string").alias("observed"),
         F.concat(F.lit("rejected batches "), F.col("rejected_batches").cast("string")).alias("expected"),
-        F.lit(True).alias("passed"))
+        (F.col("rejected_batches") == 0).alias("passed"))
     fx_fail = fx_feed.check_fx_observations(sources.fx_rates).agg(F.count(F.lit(1)).alias("n"))
     fx_rows = _as_gate("rates", fx_fail, F.lit("rate_observation_failures"), F.col("n"), F.lit(0), F.col("n") == 0)
     m = ReconciliationModel(spark, source_dir, policy, sources=loaded)
