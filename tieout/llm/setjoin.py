@@ -124,6 +124,20 @@ def _needed(percent: int) -> Column:
     return F.ceil(F.col("size") * percent / 100)
 
 
+def _shared_at_least(size_a: str, size_b: str, percent: int) -> Column:
+    """Runs that two sets of these sizes must share."""
+    return F.ceil((F.col(size_a) + F.col(size_b)) * percent / (100 + percent))
+
+
+def parity(run: str) -> Column:
+    """Aggregate: for each of 512 slots whether an odd number of runs falls into it.
+
+    Two sets differ by at least as many runs as their slots do.
+    """
+    slot, bit = F.shiftright(run, 6).bitwiseAND(F.lit(7)), F.expr(f"shiftleft(1L, cast({run} & 63 as int))")
+    return F.array(*[F.coalesce(F.bit_xor(F.when(slot == i, bit)), F.lit(0)) for i in range(8)])
+
+
 def rare_first(sets: DataFrame, percent: int) -> DataFrame:
     """The sets with their runs by rarity, and as ``prefix`` the runs of which similar sets share one.
 
@@ -133,8 +147,8 @@ def rare_first(sets: DataFrame, percent: int) -> DataFrame:
     each = sets.select("set_id", "size", F.explode("runs").alias("run"))
     common = each.groupBy(F.col("run").alias("common")).agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
     ordered = (each.join(common, F.col("run") == F.col("common")).groupBy("set_id", "size")
-               .agg(F.sort_array(F.collect_list(F.struct("sets", "run"))).alias("ranked"))
-               .select("set_id", "size", F.col("ranked.run").alias("runs")).filter(F.size("runs") >= _needed(percent))
+               .agg(F.sort_array(F.collect_list(F.struct("sets", "run"))).alias("ranked"), parity("run").alias("parity"))
+               .select("set_id", "size", F.col("ranked.run").alias("runs"), "parity").filter(F.size("runs") >= _needed(percent))
                .withColumn("prefix", F.slice("runs", F.lit(1), (F.size("runs") - _needed(percent) + 1).cast("int"))))
     ordered = written(ordered, "sets-by-rarity")
     groups = ordered.groupBy(F.col("size").alias("group_size"), F.col("prefix").alias("group_prefix")).agg(F.min("set_id").alias("group"))
@@ -148,44 +162,52 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(100 * both >= percent * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
 
 
-def _near_in_size(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def prefix_runs(groups: DataFrame, *columns: str) -> DataFrame:
+    """Each run of each prefix, with the number of runs from there on that other sets hold."""
+    return groups.select(*columns, "size", F.size("runs").alias("shared"), F.posexplode("prefix").alias("at", "run")).select(
+        *columns, "size", "run", (F.col("shared") - F.col("at")).alias("left"))
 
 
 def star_links(sets: DataFrame, percent: int, turn: int) -> DataFrame:
     """Links of every set to the first set of its group and to one group per run of its prefix.
 
-    The groups that hold a run all look at the same one, chosen by hash, so a crowd of near
+    The groups that hold a run all look at the same one, chosen by hash and ``turn``, so a crowd of near
     copies needs about as many comparisons as it has members.
     """
-    heads = sets.filter("set_id = group").select("group", "size", F.explode("prefix").alias("run"))
-    centres = heads.groupBy(F.col("run").alias("met")).agg(
-        F.min_by(F.struct("group", "size"), F.xxhash64("group", F.lit(turn))).alias("centre"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    near = (heads.join(centres, F.col("run") == F.col("met")).filter(_near_in_size("size", "centre.size", percent))
+    held = prefix_runs(sets.filter("set_id = group"), "group")
+    centres = held.groupBy(F.col("run").alias("met")).agg(F.min_by(F.struct("group", "size"), F.xxhash64("group", F.lit(turn))).alias("centre"))
+    near = (held.join(centres, F.col("run") == F.col("met"))
+            .filter(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
             .select("group", F.col("centre.group").alias("b")).distinct())
     pairs = sets.select("group", F.col("set_id").alias("a")).join(near, "group").select("a", "b")
-    return similar(pairs.unionByName(sets.select(F.col("set_id").alias("a"), F.col("group").alias("b"))).filter("a <> b"), sets, percent)
+    return similar(pairs.unionByName(sets.select(F.col("set_id").alias("a"), F.col("group").alias("b"))).filter("a <> b").distinct(), sets, percent)
 
 
 def cross_links(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """All links between sets that the known links have not joined yet.
 
-    Members of a group that have the same root go together. Pairs of such parts that share a
-    run of the prefix and are near in size are expanded and their members compared. The root
-    that most holders of a run have is never joined with itself.
+    Members of a group that have the same root go together. Two such parts are candidates if, from
+    a common run of their prefixes on, enough runs are left to share. The root
+    that most holders of a run have is never joined with itself. Candidates are expanded to their members,
+    and members whose parities are near enough are compared.
     """
     rooted = written(sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node"), "rooted-sets")
-    parts = rooted.groupBy("group", "root").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    held = parts.select(F.explode("prefix").alias("run"), "group", "root", "size")
+    parts = rooted.groupBy("group", "root").agg(*[F.first(c).alias(c) for c in ("size", "prefix", "runs")])
+    held = prefix_runs(parts, "group", "root")
     top = (held.groupBy("run", "root").agg(F.count(F.lit(1)).alias("parts")).groupBy(F.col("run").alias("met"))
            .agg(F.max_by("root", F.struct("parts", "root")).alias("top"), F.count(F.lit(1)).alias("roots")).filter("roots > 1"))
-    mixed = held.join(top, F.col("run") == F.col("met")).drop("met", "roots")
-    left, right = (frame.select("run", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "root", "size")])
+    mixed = held.join(top, F.col("run") == F.col("met"))
+    left, right = (frame.select(F.col("run").alias(f"run_{x}"), *[F.col(c).alias(f"{c}_{x}") for c in ("group", "root", "size", "left")])
                    for frame, x in ((mixed.filter("root <> top"), "a"), (mixed, "b")))
-    pairs = (left.join(right, "run").filter((F.col("root_a") != F.col("root_b")) & _near_in_size("size_a", "size_b", percent))
+    enough = F.least("left_a", "left_b") >= _shared_at_least("size_a", "size_b", percent)
+    pairs = (left.join(right, (F.col("run_a") == F.col("run_b")) & (F.col("root_a") != F.col("root_b")) & enough)
              .select("group_a", "root_a", "group_b", "root_b").distinct())
-    a, b = (rooted.select(F.col("group").alias(f"group_{x}"), F.col("root").alias(f"root_{x}"), F.col("set_id").alias(x)) for x in "ab")
-    members = pairs.join(a, ["group_a", "root_a"]).join(b, ["group_b", "root_b"])
+    a, b = (rooted.select(F.col("group").alias(f"of_{x}"), F.col("root").alias(f"by_{x}"), F.col("set_id").alias(x), F.col("size").alias(f"size_{x}"),
+                          F.size("runs").alias(f"shared_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    apart = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(8)), F.lit(0))
+    near = apart <= F.col("shared_a") + F.col("shared_b") - 2 * _shared_at_least("size_a", "size_b", percent)
+    members = (pairs.join(a, (F.col("group_a") == F.col("of_a")) & (F.col("root_a") == F.col("by_a")))
+               .join(b, (F.col("group_b") == F.col("of_b")) & (F.col("root_b") == F.col("by_b")) & near))
     return similar(members.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), rooted, percent)
 
 
@@ -201,7 +223,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     named = written(docs.select("doc_id", named_set(F.col("text"), width).alias("set")).select("doc_id", "set.*"), "named-sets")
     runs = named.agg(F.sum("n_shingles")).first()[0] or 0
     sets = written(rare_first(written(shared_sets(docs, width, percent, runs), "shared-sets"), percent), "grouped-sets")
-    links = written(star_links(sets, percent, 0), "star-links")
+    links = written(star_links(sets, percent, 0).unionByName(star_links(sets, percent, 1)), "star-links")
     rest = written(cross_links(sets, smallest_reachable(links), percent), "cross-links")
     roots = smallest_reachable(links.unionByName(rest))
     firsts = (named.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
