@@ -165,7 +165,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def prefix_runs(groups: DataFrame, *columns: str) -> DataFrame:
     """Each run of each prefix, with the number of runs from there on that other sets hold."""
     return groups.select(*columns, "size", F.size("runs").alias("shared"), F.posexplode("prefix").alias("at", "run")).select(
-        *columns, "size", "run", (F.col("shared") - F.col("at")).alias("left"))
+        *columns, "size", "shared", "run", (F.col("shared") - F.col("at")).alias("left"))
 
 
 def star_links(sets: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -183,31 +183,37 @@ def star_links(sets: DataFrame, percent: int, turn: int) -> DataFrame:
     return similar(pairs.unionByName(sets.select(F.col("set_id").alias("a"), F.col("group").alias("b"))).filter("a <> b").distinct(), sets, percent)
 
 
+def _near_in_parity(percent: int) -> Column:
+    """Whether two sets ``a`` and ``b`` may share enough runs for all that their parities tell."""
+    apart = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(8)), F.lit(0))
+    return apart <= F.col("shared_a") + F.col("shared_b") - 2 * _shared_at_least("size_a", "size_b", percent)
+
+
 def cross_links(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """All links between sets that the known links have not joined yet.
 
     Members of a group that have the same root go together. Two such parts are candidates if, from
-    a common run of their prefixes on, enough runs are left to share. The root
-    that most holders of a run have is never joined with itself. Candidates are expanded to their members,
-    and members whose parities are near enough are compared.
+    a common run of their prefixes on, enough runs are left to share, and if their parities are near enough
+    where both are single sets. The root that most holders of a run have is never joined with itself.
+    Candidates are expanded to their members, and members whose parities are near enough are compared.
     """
     rooted = written(sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node"), "rooted-sets")
-    parts = rooted.groupBy("group", "root").agg(*[F.first(c).alias(c) for c in ("size", "prefix", "runs")])
-    held = prefix_runs(parts, "group", "root")
+    parts = rooted.groupBy("group", "root").agg(
+        *[F.first(c).alias(c) for c in ("size", "prefix", "runs")], F.when(F.count(F.lit(1)) == 1, F.first("parity")).alias("parity"))
+    held = prefix_runs(parts, "group", "root", "parity")
     top = (held.groupBy("run", "root").agg(F.count(F.lit(1)).alias("parts")).groupBy(F.col("run").alias("met"))
            .agg(F.max_by("root", F.struct("parts", "root")).alias("top"), F.count(F.lit(1)).alias("roots")).filter("roots > 1"))
     mixed = held.join(top, F.col("run") == F.col("met"))
-    left, right = (frame.select(F.col("run").alias(f"run_{x}"), *[F.col(c).alias(f"{c}_{x}") for c in ("group", "root", "size", "left")])
+    left, right = (frame.select(F.col("run").alias(f"run_{x}"), *[F.col(c).alias(f"{c}_{x}") for c in ("group", "root", "parity", "size", "shared", "left")])
                    for frame, x in ((mixed.filter("root <> top"), "a"), (mixed, "b")))
     enough = F.least("left_a", "left_b") >= _shared_at_least("size_a", "size_b", percent)
-    pairs = (left.join(right, (F.col("run_a") == F.col("run_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+    single = F.col("parity_a").isNotNull() & F.col("parity_b").isNotNull()
+    pairs = (left.join(right, (F.col("run_a") == F.col("run_b")) & (F.col("root_a") != F.col("root_b")) & enough & (~single | _near_in_parity(percent)))
              .select("group_a", "root_a", "group_b", "root_b").distinct())
     a, b = (rooted.select(F.col("group").alias(f"of_{x}"), F.col("root").alias(f"by_{x}"), F.col("set_id").alias(x), F.col("size").alias(f"size_{x}"),
                           F.size("runs").alias(f"shared_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
-    apart = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(8)), F.lit(0))
-    near = apart <= F.col("shared_a") + F.col("shared_b") - 2 * _shared_at_least("size_a", "size_b", percent)
     members = (pairs.join(a, (F.col("group_a") == F.col("of_a")) & (F.col("root_a") == F.col("by_a")))
-               .join(b, (F.col("group_b") == F.col("of_b")) & (F.col("root_b") == F.col("by_b")) & near))
+               .join(b, (F.col("group_b") == F.col("of_b")) & (F.col("root_b") == F.col("by_b")) & _near_in_parity(percent)))
     return similar(members.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), rooted, percent)
 
 
