@@ -54,6 +54,8 @@ FROM ({_current(t)}) c""" for t in TABLES)
 
 _CHECKS = " UNION ALL ".join(
     f"SELECT _batch_id AS batch_id FROM {t} GROUP BY _batch_id" for t in TABLES)
+SNAPSHOTS = ("products", "subscriptions", "invoices", "settlements")
+
 LOAD_SOURCE_DELIVERIES_SQL = f"""
 WITH man AS (SELECT * FROM load_manifests QUALIFY row_number() OVER (PARTITION BY batch_id) = 1),
 files AS ({_FILES}),
@@ -71,6 +73,17 @@ SELECT '{t}' AS source_table,
   (SELECT count(DISTINCT {KEYS[t]}) FROM {t} WHERE _batch_id IN (SELECT batch_id FROM accepted))::BIGINT AS current_rows
 """ for t in TABLES)
 
+#: Last night's tables hold the deliveries before this time; the rest is merged onto them.
+_TONIGHT = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+LOAD_NEW_DELIVERIES_SQL = LOAD_SOURCE_DELIVERIES_SQL.split("\nSELECT")[0] + " UNION ALL ".join(f"""
+SELECT '{t}' AS source_table, count(DISTINCT _batch_id) FILTER (new)::INTEGER AS new_batches, count(*) FILTER (new)::BIGINT AS new_rows,
+  (count(DISTINCT {KEYS[t]}) - count(DISTINCT {KEYS[t]}) FILTER (NOT new))::BIGINT AS inserted_keys,
+  {f"(count(DISTINCT {KEYS[t]}) FILTER (new) + count(DISTINCT {KEYS[t]}) FILTER (NOT new) - count(DISTINCT {KEYS[t]}))::BIGINT" if t in SNAPSHOTS else "0::BIGINT"} AS replaced_keys,
+  {"0::BIGINT" if t in SNAPSHOTS else f"(count(DISTINCT {KEYS[t]}) FILTER (new) + count(DISTINCT {KEYS[t]}) FILTER (NOT new) - count(DISTINCT {KEYS[t]}))::BIGINT"} AS ignored_keys,
+  count(DISTINCT {KEYS[t]})::BIGINT AS current_rows
+FROM (SELECT *, _loaded_at >= {_TONIGHT} AS new FROM {t} WHERE _batch_id IN (SELECT batch_id FROM accepted))
+""" for t in TABLES)
+
 RERUN_LOAD_IDEMPOTENT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS source_table, count(DISTINCT {KEYS[t]})::BIGINT AS current_rows, 0::BIGINT AS differing_rows FROM {t}"
     for t in TABLES)

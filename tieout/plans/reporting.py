@@ -182,7 +182,7 @@ def tie_out_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nightly_reconciliation_run(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The scheduled run: verify and load deliveries, check the reference rates, build the
+    """The scheduled run: verify and load deliveries and reference rates, build the
     marts over the loaded tables, gate them and publish the report.
 
     Rates that fail their checks are reported and the stored rate table is used as it
@@ -191,15 +191,15 @@ def nightly_reconciliation_run(spark: SparkSession, source_dir: str, policy: Pol
     """
     sources = SourceSet(spark, source_dir)
     version, load_summary = delivery.load_source_deliveries(sources, new_run_dir(spark, "load"))
-    loaded = LoadedSourceSet(spark, version, source_dir)
     load_rows = load_summary.select(
         F.lit("load").alias("step"), F.concat(F.col("source_table"), F.lit(".current_rows")).alias("check"),
         F.col("current_rows").cast("string").alias("observed"),
         F.concat(F.lit("rejected batches "), F.col("rejected_batches").cast("string")).alias("expected"),
         (F.col("rejected_batches") == 0).alias("passed"))
-    fx_fail = fx_feed.check_fx_observations(sources.fx_rates).agg(F.count(F.lit(1)).alias("n"))
+    rates_version, failures = fx_feed.replace_rates(sources.fx_rates, new_run_dir(spark, "rates"))
+    fx_fail = failures.agg(F.count(F.lit(1)).alias("n"))
     fx_rows = _as_gate("rates", fx_fail, F.lit("rate_observation_failures"), F.col("n"), F.lit(0), F.col("n") == 0)
-    m = ReconciliationModel(spark, source_dir, policy, sources=loaded)
+    m = ReconciliationModel(spark, source_dir, policy, sources=LoadedSourceSet(spark, version, source_dir, rates_version))
     _, marts = build_marts(m, new_run_dir(spark, "marts"))
     published = publish_report(m, marts, new_run_dir(spark, "report"))
     return Q.union_all([load_rows, fx_rows, mart_summary(marts).select(

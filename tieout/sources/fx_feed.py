@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions import date_lit, invert_rate, utc_ts_lit
-from tieout.sources.store import publish, read_version
+from tieout.sources.store import latest_version, publish, read_version
 
 FEED_COLUMNS = ["KEY", "FREQ", "CURRENCY", "CURRENCY_DENOM", "EXR_TYPE", "EXR_SUFFIX", "TIME_PERIOD", "OBS_VALUE"]
 # Series attributes a feed line must carry.
@@ -84,24 +84,28 @@ def feed_batch_id(spark: SparkSession, feed_path: str) -> str:
     return "FX-" + row["h"][:16]
 
 
-def load_fx_reference_rates(spark: SparkSession, feed_path: str, target_root: str,
-                            loaded_at: datetime | None = None) -> tuple[str | None, DataFrame]:
-    """Validate the feed's observations and replace the rate table whole only if all pass.
+def replace_rates(rates: DataFrame, store_root: str) -> tuple[str | None, DataFrame]:
+    """Replace the rate table below ``store_root`` whole, but only if every observation passes.
 
-    Returns (committed version or None, failures). On any failure nothing is
-    written. On success the table is the feed rows with ``eur_per_unit``, one
-    batch id from the feed file's hash and one load time.
+    ``rates`` has ``rate_date, currency, units_per_eur`` and lineage. Returns the new version's folder, or None
+    if the load was refused and the last version stays current, and the failures.
     """
-    obs = read_fx_feed(spark, feed_path)
-    failures = check_fx_observations(obs)
-    if failures.limit(1).count() > 0:
+    failures = check_fx_observations(rates)
+    if not failures.isEmpty():
         return None, failures
-    batch = feed_batch_id(spark, feed_path)
+    table = rates.select("rate_date", "currency", "units_per_eur", invert_rate("units_per_eur").alias("eur_per_unit"), "_loaded_at", "_batch_id")
+    return publish(rates.sparkSession, store_root, {"fx_rates": table}), failures
+
+
+def current_rates(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """The rate table as last replaced; None before the first successful load."""
+    version = latest_version(spark, store_root)
+    return read_version(spark, version, "fx_rates") if version else None
+
+
+def load_fx_reference_rates(spark: SparkSession, feed_path: str, target_root: str,
+                            loaded_at: datetime | None = None) -> tuple[str | None, DataFrame]:
+    """Load a saved feed file: :func:`replace_rates` with one batch id, from the file's hash, and one load time."""
     loaded_at = loaded_at or datetime.now(timezone.utc)
-    table = obs.select(
-        "rate_date", "currency", "units_per_eur", invert_rate("units_per_eur").alias("eur_per_unit"),
-        utc_ts_lit(loaded_at.astimezone(timezone.utc)).alias("_loaded_at"),
-        F.lit(batch).alias("_batch_id"))
-    version = publish(spark, target_root, {"fx_rates": table})
-    return version, read_version(spark, version, "fx_rates").limit(0).select(
-        "rate_date", "currency", "units_per_eur", F.lit(None).cast("string").alias("reason"))
+    return replace_rates(read_fx_feed(spark, feed_path).select(
+        "*", utc_ts_lit(loaded_at.astimezone(timezone.utc)).alias("_loaded_at"), F.lit(feed_batch_id(spark, feed_path)).alias("_batch_id")), target_root)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.functions import utc_ts_lit
 from tieout.sources.current import current_rows
 from tieout.sources.tables import SPECS, read_table
 
@@ -42,14 +46,20 @@ class SourceSet:
 
 
 class LoadedSourceSet(SourceSet):
-    """Current source tables as published by a load (``<version>/<table>``), with the
-    rate table and manifests still read from the delivery folder."""
+    """Current source tables as published by a load (``<version>/<table>``).
+
+    Manifests are read from the delivery folder, and so are reference rates unless the folder
+    of a loaded rate table is given.
+    """
 
-    def __init__(self, spark: SparkSession, version: str, delivery_dir: str):
+    def __init__(self, spark: SparkSession, version: str, delivery_dir: str, rates_version: str | None = None):
         super().__init__(spark, delivery_dir)
         self.version = version.rstrip("/")
+        self.rates_version = rates_version
 
     def raw(self, name: str) -> DataFrame:
+        if name == "fx_rates" and self.rates_version:
+            return self.spark.read.parquet(f"{self.rates_version}/fx_rates").select(*SPECS[name].column_names)
         if name in ("fx_rates", "load_manifests"):
             return super().raw(name)
         if name not in self._raw:
@@ -60,6 +70,20 @@ class LoadedSourceSet(SourceSet):
         return self.raw(name)
 
 
+class ArrivedSourceSet(SourceSet):
+    """The source tables as they stood at an earlier time: only rows loaded before it.
+
+    Current rows are chosen among these. Reference rates and manifests count whole.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, loaded_before: datetime):
+        super().__init__(spark, source_dir)
+        self.loaded_before = loaded_before
+
+    def raw(self, name: str) -> DataFrame:
+        rows = super().raw(name)
+        return rows if name in ("fx_rates", "load_manifests") else rows.filter(F.col("_loaded_at") < utc_ts_lit(self.loaded_before))
+
 
 class NarrowSourceSet(SourceSet):
     """Source tables of a job that looks at few of them: the others are empty and never scanned."""
