@@ -80,7 +80,8 @@ def repetition_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     cuts = (steps.unionByName(start).groupBy(F.col("source").alias("cut_source"))
             .agg(F.min_by("cut", F.struct(F.abs(F.col("words") - F.col("open")), F.col("cut"))).alias("cut")))
     return (plan.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-            .select("source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")))
+            .select("source", "source_size", "target", "whole", F.when(F.col("open") > 0, F.col("cut")).otherwise(0).alias("cut"))
+            .fillna(0, ["cut"]))
 
 
 def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_epochs: float = 3.0,

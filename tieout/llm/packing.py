@@ -22,6 +22,8 @@ REMEMBERED, REMEMBERED_CHARS = 500_000, 48
 BUCKETS, DIMENSIONS, BITS = 256, 4, 15
 #: Pieces that leave a task at a time.
 PIECES = 5_000
+#: Copies of a document that go to different sequences.
+LANES = 4
 
 
 def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
@@ -50,9 +52,9 @@ class WordIds(dict):
     a text's ids are those of its words.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, encoding: tiktoken.Encoding):
         super().__init__()
-        self.encoding = byte_level_encoding(tokenizer_json)
+        self.encoding = encoding
 
     def encoded(self, text: str) -> bytes:
         ids = self.encoding.encode(text, allowed_special="all") if "<|" in text else self.encoding.encode_ordinary(text)
@@ -77,8 +79,9 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: str) -> WordIds:
-    return WordIds(tokenizer_json)
+def _encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """The encoding alone outlives a task; the words that a task has met do not."""
+    return byte_level_encoding(tokenizer_json)
 
 
 def projected(text: str | None, axes: np.ndarray) -> np.ndarray:
@@ -138,22 +141,31 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
     documents of a range of the curve follow each other and are cut wherever a sequence is
     full, so only the last sequence of a range needs padding. Returns one row per piece:
     ``doc_id, start, ids`` (little-endian 32-bit), ``doc_tokens, sequence_id, offset``.
-    Repeated rows are packed each time.
+    Repeated rows are packed each time, and up to four copies of a document never share a
+    sequence. Documents without an id are packed like any other.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, at, pieces = _word_ids(tokenizer_json), 0, []
-        first = TaskContext.get().partitionId() << 40
+        words, pieces = WordIds(_encoding(tokenizer_json)), []
+        following = TaskContext.get().partitionId() << 40
+        lanes = [(0, length)] * LANES  # each lane's open sequence and the tokens in it
+        last, copy = None, 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
+                row = (None if pd.isna(doc_id) else doc_id, text)
+                copy = copy + 1 if row == last else 0  # copies are neighbours in the order of the curve
+                last, lane = row, copy % LANES
                 ids, start = words.text_ids(text) + end, 0
                 while start < len(ids) // 4:
-                    n = min(length - at % length, len(ids) // 4 - start)
-                    pieces.append((doc_id, start, ids[4 * start:4 * (start + n)], len(ids) // 4, first + at // length, at % length))
-                    start, at = start + n, at + n
+                    sequence, at = lanes[lane]
+                    if at == length:
+                        sequence, at, following = following, 0, following + 1
+                    n = min(length - at, len(ids) // 4 - start)
+                    pieces.append((doc_id, start, ids[4 * start:4 * (start + n)], len(ids) // 4, sequence, at))
+                    start, lanes[lane] = start + n, (sequence, at + n)
                 if len(pieces) >= PIECES:
                     yield _pieces(pieces)
                     pieces = []

@@ -104,7 +104,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     Returns ``doc_id, fingerprint, component_id``: the smallest id of the document's group.
     Null and empty texts have the fingerprint 0 and are linked like any other. Documents of
     one fingerprint are one node, so large groups of copies cost no more than one text.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated. Rows without an id get their group's smallest id, null if it has none.
     """
     hashed = written(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     rooted = rooted_prints(hashed, radius)
@@ -130,8 +130,10 @@ def first_of_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
                      .filter(~F.col("is_first") | (F.col("copies") > 1))
                      .select(F.col("row.doc_id").alias("other_doc"), F.col("row.digest").alias("other_digest"), "is_first"), "other-rows")
     repeated = written(others.filter("is_first"), "repeated-rows")
-    same = F.col("doc_id").eqNullSafe(F.col("other_doc")) & digest.eqNullSafe(F.col("other_digest"))
-    return docs.join(others, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    whole = docs.select(F.struct("*").alias("doc"))  # so that no column of the documents has a name used here
+    same = F.col("doc.doc_id").eqNullSafe(F.col("other_doc")) & F.unhex(F.md5("doc.text")).eqNullSafe(F.col("other_digest"))
+    kept, once = (whole.join(rows, same, how).select("doc.*") for rows, how in ((others, "left_anti"), (repeated, "left_semi")))
+    return kept.unionByName(once.dropDuplicates(["doc_id", "text"]))
 
 
 def grouped_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def _bytes(text: str | None) -> bytes:
 def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The same rows in batches of about ``BUCKET_BYTES`` characters, which bounds a task's memory."""
     for batch in batches:
-        part = batch["text"].str.len().fillna(0).cumsum() // BUCKET_BYTES
+        part = batch["text"].str.len().astype("float64").fillna(0).cumsum() // BUCKET_BYTES
         for _, rows in batch.groupby(part):
             yield rows
 
@@ -106,7 +106,7 @@ def shared_grams(docs: DataFrame, length: int, total: int, crowd: int) -> tuple[
     a gram wrongly, which only costs work, but misses none. A hash is crowded if at least
     ``crowd`` documents hold it, so there are few.
     """
-    bucket_bits = max(0, math.ceil(math.log2(max(total, 1) / BUCKET_BYTES / 4)))
+    bucket_bits = max(0, math.ceil(math.log2(max(total, 1) / BUCKET_BYTES)))
     table_bits = min(31, max(20, bucket_bits, math.ceil(math.log2(max(total, 1) / 4))))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -237,7 +237,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, crowd: int = CROWD) -> Dat
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     table, crowded = shared_grams(docs, length, total, crowd)
-    bucket_bits = max(0, math.ceil(math.log2(max(total, 1) / BUCKET_BYTES / 4)))
+    bucket_bits = max(0, math.ceil(math.log2(max(total, 1) / BUCKET_BYTES)))
     mask = np.uint64((2**64 - 1) << (32 - bucket_bits) & (2**64 - 1))
     shared = docs.sparkSession.sparkContext.broadcast((table, crowded))
     buckets = max(8, -(-total // BUCKET_BYTES))
