@@ -22,5 +22,5 @@ RESTATE_FINANCE_DAILY_SQL = f"""
 WITH old AS (FROM ({_FIGURES.format(_at(FINANCE_DAILY_SQL, "2026-02-03"))})), new AS (FROM ({_FIGURES.format(FINANCE_DAILY_SQL)})),
 both_sides AS (SELECT business_date, product_id, currency, measure, v AS a, NULL AS b, 1 AS o, 0 AS n FROM old UNION ALL SELECT business_date, product_id, currency, measure, NULL, v, 0, 1 FROM new),
 figures AS (SELECT business_date, product_id, currency, measure, CASE WHEN measure <> 'amount_reconciliation_rate' THEN coalesce(max(a), 0) ELSE max(a) END AS published_value,
-  CASE WHEN measure <> 'amount_reconciliation_rate' THEN coalesce(max(b), 0) ELSE max(b) END AS restated_value FROM both_sides GROUP BY ALL)
+  CASE WHEN measure <> 'amount_reconciliation_rate' THEN coalesce(max(b), 0) ELSE max(b) END AS restated_value FROM both_sides GROUP BY business_date, product_id, currency, measure)
 SELECT * FROM figures WHERE published_value IS DISTINCT FROM restated_value"""
