@@ -30,6 +30,13 @@ def test_an_altered_sheet_fails_the_tie_out(spark, marts):
     assert {"daily_report.capture_count", "exception_report.rows"} <= failed and "daily_report.rows" not in failed
 
 
+def test_a_changed_row_with_the_same_totals_fails_the_tie_out(spark, marts):
+    daily, exceptions = marts["finance_daily"], marts["exception_queue"]
+    wrong = daily.withColumn("currency", F.reverse("currency"))  # altered for the test
+    paths = reporting.write_report(wrong, exceptions, new_run_dir(spark, "report"))
+    assert [r["check"] for r in reporting.tie_out(spark, paths, daily, exceptions).collect() if not r.passed] == ["daily_report.content"]
+
+
 def test_the_gate_judges_the_written_settlement_fact(spark, odd_dir, marts):
     flag = "is_bank_amount_within_tolerance"
     wrong = marts["settlement_reconciliation_fact"].withColumn(flag, ~F.coalesce(F.col(flag), F.lit(False)))  # falsified for the test

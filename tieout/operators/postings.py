@@ -134,15 +134,22 @@ JOURNAL_COLUMNS = ["source_reference", "account_code", "journal_entry_id", "post
                    "credit_eur_minor", "journal_status", "source_reference_type"]
 
 
-def _postable(valued_events: DataFrame) -> F.Column:
-    return (F.col("event_type").isin("CAPTURE", "REFUND", "CHARGEBACK") & F.col("amount_minor").isNotNull()
-            & F.col("reference_fx_rate").isNotNull())
+def judged_postings(valued_events: DataFrame) -> DataFrame:
+    """Each event with what its posting needs and, if it cannot be posted, the ``reason``:
+    UNKNOWN_EVENT_TYPE, MISSING_AMOUNT or MISSING_RATE."""
+    reason = (
+        F.when(~F.coalesce(F.col("event_type").isin("CAPTURE", "REFUND", "CHARGEBACK"), F.lit(False)),
+               F.lit("UNKNOWN_EVENT_TYPE"))
+        .when(F.col("amount_minor").isNull(), F.lit("MISSING_AMOUNT"))
+        .when(F.col("reference_fx_rate").isNull(), F.lit("MISSING_RATE"))
+    )
+    return valued_events.select("financial_event_id", "event_type", "event_date", "amount_minor", "reference_fx_rate", reason.alias("reason"))
 
 
-def post_event_journals(valued_events: DataFrame, delay_days: int = 1) -> DataFrame:
+def post_event_journals(judged: DataFrame, delay_days: int = 1) -> DataFrame:
     """Two balanced POSTED lines per event on its account pair, for the amount in EUR
-    minor units (amount x reference rate, half-up), posted ``delay_days`` after the event."""
-    ev = valued_events.filter(_postable(valued_events))
+    minor units (amount x reference rate, half-up), none for rejected events, posted ``delay_days`` after the event."""
+    ev = judged.filter(F.col("reason").isNull())
     debit_acct, credit_acct = expected_accounts(F.col("event_type"))
     eur = round_minor(F.col("amount_minor").cast("decimal(20,0)") * F.col("reference_fx_rate"))
     zero = F.lit(0).cast("bigint")
@@ -160,18 +167,6 @@ def post_event_journals(valued_events: DataFrame, delay_days: int = 1) -> DataFr
         F.lit("POSTED").alias("journal_status"), F.lit("FINANCIAL_EVENT").alias("source_reference_type"))
 
 
-def rejected_event_postings(valued_events: DataFrame) -> DataFrame:
-    """Events that cannot be posted: (financial_event_id, reason) with reason
-    UNKNOWN_EVENT_TYPE, MISSING_AMOUNT or MISSING_RATE."""
-    reason = (
-        F.when(~F.coalesce(F.col("event_type").isin("CAPTURE", "REFUND", "CHARGEBACK"), F.lit(False)),
-               F.lit("UNKNOWN_EVENT_TYPE"))
-        .when(F.col("amount_minor").isNull(), F.lit("MISSING_AMOUNT"))
-        .when(F.col("reference_fx_rate").isNull(), F.lit("MISSING_RATE"))
-    )
-    return valued_events.select("financial_event_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
-
-
 def post_settlement_journals(settlements: DataFrame, delay_days: int = 1) -> DataFrame:
     """One POSTED entry per PAID settlement: Dr 1100 net payout, Dr 6100 fee (only when
     positive), Cr 1200 gross; amounts copied as they are."""
@@ -195,9 +190,9 @@ def post_settlement_journals(settlements: DataFrame, delay_days: int = 1) -> Dat
 
 
 __all__ = [
-    "JOURNAL_COLUMNS", "MONTHS_PER_STEP", "batch_payouts", "billing_schedule", "expected_bank_receipts",
+    "JOURNAL_COLUMNS", "MONTHS_PER_STEP", "batch_payouts", "billing_schedule", "expected_bank_receipts", "judged_postings",
     "match_expected_receipts", "post_event_journals", "post_settlement_journals", "price_invoices",
-    "price_settlement_items", "rejected_event_postings",
+    "price_settlement_items",
 ]
 
 

@@ -150,19 +150,27 @@ def fx_row_count_parity(fx: DataFrame, staged_fx: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ formulas
 
-def check_invariants(rules: list[tuple[str, DataFrame, Column]]) -> DataFrame:
-    """(rule, checked_rows, violations) for each (name, table, violation predicate).
+def _by_table(checks: list[tuple]) -> list[tuple[DataFrame, list[tuple]]]:
+    """Checks grouped by the table that they look at, so that each table is read once."""
+    tables: dict[int, tuple[DataFrame, list[tuple]]] = {}
+    for check in checks:
+        tables.setdefault(id(check[1]), (check[1], []))[1].append(check)
+    return list(tables.values())
+
+
+def check_invariants(rules: list[tuple[str, DataFrame, Column, Column | None]]) -> DataFrame:
+    """(rule, checked_rows, violations) for each (name, table, violation predicate, rows that it covers or None for all).
 
     A predicate that evaluates to NULL counts as a violation, so a formula that
-    cannot be recomputed is reported rather than skipped.
+    cannot be recomputed is reported rather than skipped. All rules of a table share one aggregate.
     """
-    return union_all(
-        df.agg(
-            F.count(F.lit(1)).cast("bigint").alias("checked_rows"),
-            F.count_if(F.coalesce(bad, F.lit(True))).cast("bigint").alias("violations"),
-        ).select(F.lit(name).alias("rule"), "checked_rows", "violations")
-        for name, df, bad in rules
-    )
+    def counted(name: str, bad: Column, where: Column | None) -> Column:
+        covered = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+        return F.struct(F.lit(name).alias("rule"), F.count_if(covered).alias("checked_rows"),
+                        F.count_if(covered & F.coalesce(bad, F.lit(True))).alias("violations"))
+
+    return union_all(df.agg(F.array(*[counted(name, bad, where) for name, _, bad, where in own]).alias("rules")).select(F.inline("rules"))
+                     for df, own in _by_table(rules))
 
 
 def differs(a: Column, b: Column) -> Column:
@@ -264,53 +272,36 @@ def control_coverage(spark: SparkSession, exceptions: DataFrame, expected_codes:
 def scalar_checks(checks: list[tuple[str, DataFrame, Column, DataFrame, Column, Decimal | None]]) -> DataFrame:
     """(check, source_value, mart_value, passed) for each (name, source, source aggregate,
     mart, mart aggregate, tolerance). Values are compared exactly, or within the tolerance."""
-    parts = []
-    for name, src, src_agg, mart, mart_agg, tol in checks:
-        stacked = src.select(F.lit("s").alias("_t"), src_agg.cast("decimal(38,2)").alias("_v")).unionByName(
-            mart.select(F.lit("m").alias("_t"), mart_agg.cast("decimal(38,2)").alias("_v")))
-        g = stacked.agg(
-            F.coalesce(F.sum(F.when(F.col("_t") == "s", F.col("_v"))), F.lit(0)).cast("decimal(38,2)").alias("source_value"),
-            F.coalesce(F.sum(F.when(F.col("_t") == "m", F.col("_v"))), F.lit(0)).cast("decimal(38,2)").alias("mart_value"),
-        )
-        diff = F.abs(F.col("source_value") - F.col("mart_value"))
-        ok = diff == 0 if tol is None else diff <= dec(tol, "decimal(38,2)")
-        parts.append(g.select(F.lit(name).alias("check"), "source_value", "mart_value", ok.alias("passed")))
-    return union_all(parts)
-
-
-def gate_checks(checks: list[tuple[str, DataFrame, Column]]) -> DataFrame:
-    """(check, checked_rows, failing_rows, passed) for each (name, table, pass predicate);
-    a NULL predicate fails."""
-    return union_all(
-        df.agg(
-            F.count(F.lit(1)).cast("bigint").alias("checked_rows"),
-            F.count_if(~F.coalesce(ok, F.lit(False))).cast("bigint").alias("failing_rows"),
-        ).select(F.lit(name).alias("check"), "checked_rows", "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
-        for name, df, ok in checks
-    )
+    sums = [(name, df, value, side, tol) for name, src, src_value, mart, mart_value, tol in checks
+            for df, value, side in ((src, src_value, "source"), (mart, mart_value, "mart"))]
 
+    def summed(name: str, value: Column, side: str, tol: Decimal | None) -> Column:
+        total = F.coalesce(F.sum(value.cast("decimal(38,2)")), F.lit(0)).cast("decimal(38,2)")
+        return F.struct(F.lit(name).alias("check"), F.lit(side).alias("side"), total.alias("value"), dec(tol or 0, "decimal(38,2)").alias("tolerance"))
 
-def diff_tables(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows missing from ``actual`` (MISSING), only in ``actual`` (UNEXPECTED) or present in
-    both with any other column different, NULLs equal (CHANGED)."""
-    cols = [c for c in expected.columns if c not in keys]
-    e = expected.select(*keys, F.struct(*cols).alias("_e"))
-    a = actual.select(*keys, F.struct(*cols).alias("_a"))
-    j = e.join(a, keys, "full_outer")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"_e.{c}").eqNullSafe(F.col(f"_a.{c}"))
-    change = (
-        F.when(F.col("_a").isNull(), F.lit("MISSING"))
-        .when(F.col("_e").isNull(), F.lit("UNEXPECTED"))
-        .when(~same, F.lit("CHANGED"))
-    )
-    return j.select(*keys, change.alias("change")).filter(F.col("change").isNotNull())
+    stacked = union_all(df.agg(F.array(*[summed(name, value, side, tol) for name, _, value, side, tol in own]).alias("sums")).select(F.inline("sums"))
+                        for df, own in _by_table(sums))
+    sides = [F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_value") for side in ("source", "mart")]
+    return stacked.groupBy("check", "tolerance").agg(*sides).select(
+        "check", "source_value", "mart_value", (F.abs(F.col("source_value") - F.col("mart_value")) <= F.col("tolerance")).alias("passed"))
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A number per row whose sum over a table does not depend on row order. Empty text counts as NULL."""
+    parts = [part for c in columns for part in (F.when(F.col(c).cast("string") != "", F.col(c)), F.col(c).isNull() | (F.col(c).cast("string") == ""))]
+    return F.xxhash64(*parts)
+
+
+def gate_checks(checks: list[tuple[str, DataFrame, Column, Column | None]]) -> DataFrame:
+    """(check, checked_rows, failing_rows, passed) for each (name, table, pass predicate, rows that it covers or None for all);
+    a NULL predicate fails."""
+    rules = check_invariants([(name, df, ~F.coalesce(ok, F.lit(False)), where) for name, df, ok, where in checks])
+    return rules.select(F.col("rule").alias("check"), "checked_rows", F.col("violations").alias("failing_rows"), (F.col("violations") == 0).alias("passed"))
 
 
 __all__ = [
     "check_accepted_values", "check_asof", "check_exception_policy", "check_freshness", "check_invariants",
-    "check_keys_preserved", "check_not_null", "check_unique", "control_coverage", "diff_tables",
-    "differs", "expected_status", "fx_row_count_parity", "gate_checks", "row_count_parity", "scalar_checks",
+    "check_keys_preserved", "check_not_null", "check_unique", "control_coverage",
+    "differs", "expected_status", "fx_row_count_parity", "gate_checks", "row_count_parity", "row_digest", "scalar_checks",
     "union_all",
 ]

@@ -11,9 +11,11 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.operators import postings as R
 from tieout.plans.model import ReconciliationModel
+from tieout.session import new_run_dir
 
 # Billing period of the schedule, both days included.
 BILLING_PERIOD = (date(2025, 1, 6), date(2026, 1, 31))
@@ -58,14 +60,24 @@ def bank_receipts_expected(spark: SparkSession, source_dir: str) -> DataFrame:
                                     BANK_DELAY_DAYS)
 
 
+def post_events(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Post every event or reject it: one run writes both, each event once, and returns journal lines and rejections."""
+    path = new_run_dir(spark, "event_postings")
+    judged = R.judged_postings(ReconciliationModel(spark, source_dir).valued_events)
+    judged.withColumn("is_posted", F.col("reason").isNull()).write.partitionBy("is_posted").parquet(path)
+    written = spark.read.schema(judged.schema.add("is_posted", "boolean")).parquet(path)
+    return (R.post_event_journals(written.filter("is_posted"), POSTING_DELAY_DAYS),
+            written.filter("not is_posted").select("financial_event_id", "reason"))
+
+
 def event_journals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Balanced journal lines for each postable event."""
-    return R.post_event_journals(ReconciliationModel(spark, source_dir).valued_events, POSTING_DELAY_DAYS)
+    """Balanced journal lines for each postable event; the same run writes the rejected ones."""
+    return post_events(spark, source_dir)[0]
 
 
 def event_journal_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Events that cannot be posted, with the reason."""
-    return R.rejected_event_postings(ReconciliationModel(spark, source_dir).valued_events)
+    """Events that cannot be posted, with the reason, from the run that posts the others."""
+    return post_events(spark, source_dir)[1]
 
 
 def settlement_journals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invariant_rules(m: ReconciliationModel) -> list:
-    """Row formulas of derived tables, each as (rule, table, violation predicate)."""
+    """Row formulas of derived tables, each as (rule, table, violation predicate, rows covered)."""
     ev, fx, life, ent = m.events, m.fx, m.lifecycle, m.entries
     pf, sf, daily = m.payment_fact, m.settlement_fact, m.finance_daily
     t = F.col("event_type")
@@ -168,18 +168,19 @@ def invariant_rules(m: ReconciliationModel) -> list:
     rate = F.col("amount_reconciliation_rate")
     recomputed_rate = F.when(F.col("valued_capture_amount_eur") != 0,
                              (F.col("reconciled_capture_amount_eur") / F.col("valued_capture_amount_eur")).cast("decimal(18,6)"))
-    return [
+    rules = [
         ("event_signs", ev, Q.differs(F.col("signed_event_amount"), expected_sign)),
-        ("fx_orientation", fx.filter(F.col("eur_per_unit").isNotNull()),
-         F.abs(F.col("eur_per_unit") * F.col("units_per_eur") - 1) > F.lit("0.000001").cast("decimal(18,8)")),
+        ("fx_orientation", fx,
+         F.abs(F.col("eur_per_unit") * F.col("units_per_eur") - 1) > F.lit("0.000001").cast("decimal(18,8)"), F.col("eur_per_unit").isNotNull()),
         ("net_capture", life, Q.differs(F.col("net_capture_amount"),
                                         F.col("capture_amount") - F.col("refund_amount") - F.col("chargeback_amount"))),
         ("net_capture_eur", life, Q.differs(
             F.col("net_capture_amount_eur"),
             F.col("capture_amount_eur") - F.col("refund_amount_eur") - F.col("chargeback_amount_eur"))),
         ("journal_difference", ent, Q.differs(F.col("difference"), F.col("total_debit") - F.col("total_credit"))),
-        ("capture_difference", pf.filter(F.col("capture_currency") == F.col("invoice_currency")),
-         Q.differs(F.col("capture_minus_invoice_amount"), F.col("capture_amount") - F.col("invoice_total_amount"))),
+        ("capture_difference", pf,
+         Q.differs(F.col("capture_minus_invoice_amount"), F.col("capture_amount") - F.col("invoice_total_amount")),
+         F.col("capture_currency") == F.col("invoice_currency")),
         ("fx_outlier_flag", pf, Q.differs(F.col("is_fx_rate_outlier"),
                                           F.abs(F.col("psp_fx_rate_variance_ratio")) > dec(m.policy.fx_outlier_ratio, "decimal(18,8)"))),
         ("settlement_totals_flag", sf, Q.differs(
@@ -208,8 +209,9 @@ def invariant_rules(m: ReconciliationModel) -> list:
         ("daily_status_counts", daily, status_counts != F.col("capture_count")),
         ("daily_status_amounts", daily, status_amounts != F.col("valued_capture_amount_eur")),
         ("reconciliation_rate_formula", daily, Q.differs(rate, recomputed_rate)),
-        ("reconciliation_rate_range", daily.filter(rate.isNotNull()), (rate < 0) | (rate > 1)),
+        ("reconciliation_rate_range", daily, (rate < 0) | (rate > 1), rate.isNotNull()),
     ]
+    return [(*rule, None)[:4] for rule in rules]
 
 
 def invariants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,13 +253,13 @@ def conservation(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_close_checks(m: ReconciliationModel) -> list:
     ev, sb, sf, pf = m.event_settlements, m.settlement_bank, m.settlement_fact, m.payment_fact
     zero = F.lit(0).cast("decimal(18,2)")
-    return [
+    checks = [
         ("event_has_one_settlement", ev, F.col("settlement_count") == 1),
         ("event_has_one_posting", m.event_ledger, F.col("posted_entry_count") == 1),
-        ("paid_settlement_has_one_receipt", sb.filter(F.col("status") == "PAID"), F.col("eligible_count") == 1),
+        ("paid_settlement_has_one_receipt", sb, F.col("eligible_count") == 1, F.col("status") == "PAID"),
         ("settlement_header_matches_items", sb,
          (F.col("gross_difference") == zero) & (F.col("fee_difference") == zero) & (F.col("net_difference") == zero)),
-        ("bank_matches_payout", sb.filter(F.col("status") == "PAID"), F.col("bank_difference") == zero),
+        ("bank_matches_payout", sb, F.col("bank_difference") == zero, F.col("status") == "PAID"),
         ("settlement_ledger_matches", sf, (F.col("ledger_bank_minus_net_payout_eur") == zero)
          & (F.col("ledger_fee_minus_fee_eur") == zero) & (F.col("ledger_clearing_minus_gross_eur") == zero)),
         ("settlement_flags_pass", sf, F.col("is_settlement_total_within_tolerance") & F.col("is_bank_amount_within_tolerance")
@@ -266,9 +268,9 @@ def clean_close_checks(m: ReconciliationModel) -> list:
          & F.col("is_ledger_amount_within_tolerance") & F.col("is_journal_balanced_within_tolerance")),
         ("capture_valued", pf, F.col("capture_amount_eur").isNotNull()),
         ("no_exceptions", m.exceptions, F.lit(False)),
-        ("daily_rate_is_one", m.finance_daily.filter(F.col("capture_count") > 0),
-         F.col("amount_reconciliation_rate") == F.lit(1).cast("decimal(18,6)")),
+        ("daily_rate_is_one", m.finance_daily, F.col("amount_reconciliation_rate") == F.lit(1).cast("decimal(18,6)"), F.col("capture_count") > 0),
     ]
+    return [(*check, None)[:4] for check in checks]
 
 
 def clean_close(spark: SparkSession, source_dir: str) -> DataFrame:

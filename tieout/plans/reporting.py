@@ -140,6 +140,9 @@ def tie_out(spark: SparkSession, paths: dict[str, str], daily: DataFrame, except
     scalar = [("daily_report.rows", daily_back, one, daily, one, None)]
     scalar += [(f"daily_report.{c}", daily_back, F.col(c), daily, F.col(c), None) for c in DAILY_COUNTS]
     scalar += [(f"daily_report.{c}", daily_back, F.col(c), daily, F.col(c), tol) for c in DAILY_AMOUNTS]
+    # The sums of row digests also tell a change that leaves all totals as they are.
+    scalar += [(f"{name}.content", back, Q.row_digest(columns), mart, Q.row_digest(columns), None) for name, back, mart, columns in (
+        ("daily_report", daily_back, daily, kpis.DAILY_REPORT_COLUMNS), ("exception_report", exc_back, exceptions, kpis.EXCEPTION_REPORT_COLUMNS))]
     scalar += [("exception_report.rows", exc_back, one, exceptions, one, None),
                ("exception_report.exception_amount_eur", exc_back, F.col("exception_amount_eur"), exceptions,
                 F.col("exception_amount_eur"), tol)]
