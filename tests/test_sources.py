@@ -156,6 +156,23 @@ def test_extract_delivery_folder_is_verified_against_its_manifest(spark):
     assert got == {"invoices": "COUNT_MISMATCH"}
 
 
+def test_a_table_is_cut_into_files_of_bounded_size(spark):
+    from tieout.sources import extract_delivery, manifest
+
+    rows = [row("products", product_id=f"P{i}", product_name="long\nname " * (200 if i == 7 else 1)) for i in range(300)]
+    spec, run_dir = SPECS["products"], tempfile.mkdtemp(prefix="delivery-") + "/run"
+    files = manifest.build_manifest(spark, {"products": _df(spark, "products", rows).coalesce(1)}, run_dir, 4000)
+    listed = files.collect()
+    assert len(listed) > 4 and sum(r["file_rows"] for r in listed) == 300
+    sizes = [os.path.getsize(f"{run_dir}/products/{r['file_name']}") for r in listed]
+    assert max(sizes) < 4000 * extracts.FILE_SLACK + len(extracts.header_line(spec)) + 1
+    extract_delivery.write_manifest(spark, run_dir, "r4", files)
+    assert [r["status"] for r in extract_delivery.verify_extract_delivery(spark, run_dir).collect()] == ["OK"]
+    back = extracts.read_extract(spark, f"{run_dir}/products", spec)
+    assert back.rdd.getNumPartitions() > 1
+    assert {r["product_id"]: r["product_name"] for r in back.collect()} == {r["product_id"]: r["product_name"] for r in rows}
+
+
 def test_a_leading_hash_is_written_as_it_is(spark):
     spec = SPECS["products"]
     path = tempfile.mkdtemp(prefix="extract-") + "/products"
