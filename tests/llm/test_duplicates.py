@@ -195,3 +195,30 @@ def test_pages_keep_their_ids_next_to_a_page_without_one(spark):
     got = archives.read_captures(spark, path, archives.index_archives(spark, path)[0]).collect()
     want = [(12, "response", None), (None, "response", None), (big, "response", None), (big + 2, "revisit", big), (None, "response", None)]
     assert sorted(((r.page_id, r.record_type, r.refers_to) for r in got), key=str) == sorted(want, key=str)
+
+
+def test_neighbours_are_merged_from_many_shards_and_blocks(spark):
+    pick = np.random.default_rng(11)
+    vectors = pick.standard_normal((2400, 16))
+    ids = np.arange(2400) - 1200  # half of the ids are negative
+    frame = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "id long, vector array<double>")
+    got = nearest(frame, frame.filter("id % 10 = 0"), shard_vectors=700, query_block=90).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = set()
+    for q in np.flatnonzero(ids % 10 == 0):
+        score = unit @ unit[q]
+        score[q] = -2
+        want |= {(int(ids[q]), int(ids[n])) for n in np.argsort(-score)[:5]}
+    assert len(got) == len(want) == 1200
+    assert len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(want)
+
+
+def test_pages_that_share_an_id_keep_their_own_payloads(spark):
+    page = "<p>" + "made up " * 30
+    rows = [(1, "http://a.b/", page), (2, "http://a.b/2", page), (2, "http://a.b/3", page + "x"), (3, None, None)]
+    path = archives.write_archives(spark.createDataFrame(rows * 40, "page_id long, url string, html string").coalesce(1), 2000)
+    index, _ = archives.index_archives(spark, path)
+    got = {tuple(r) for r in archives.read_captures(spark, path, index).select("page_id", "payload_digest", "record_type", "refers_to").collect()}
+    digests = [hashlib.sha256((html or "").encode()).hexdigest() for _, _, html in rows]
+    assert got == {(1, digests[0], "response", None), (2, digests[1], "revisit", 1), (2, digests[2], "response", None), (3, digests[3], "response", None)}
+    assert archives.read_files(spark, path).count() > 4

@@ -54,6 +54,16 @@ def test_shards_are_even_whole_and_without_gaps(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_more_documents_make_more_ranges_and_the_same_law(spark):
+    texts = [prose(i, 10 + i % 90) for i in range(3000)]
+    docs = table(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))  # a third has no id
+    rows = shard_by_bytes(docs, 4, range_docs=20).collect()
+    sizes = [sum(r.size for r in rows if r.shard == s) for s in range(4)]
+    assert sum(sizes) == sum(len(t.encode()) + 1 for t in texts)
+    assert max(sizes) < 1.04 * sum(sizes) / 4 and min(sizes) > 0.96 * sum(sizes) / 4
+    assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows))) for s in range(4))
+
+
 def test_small_groups_of_equal_texts_share_a_shard(spark):
     docs = table(spark, [prose(i // 3, 40) for i in range(3000)])
     shards = shard_by_bytes(docs, 4).groupBy("text_crc32").agg(F.countDistinct("shard").alias("n"))

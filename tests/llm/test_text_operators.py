@@ -46,6 +46,16 @@ def test_hosts_are_turned_down_by_their_shrunken_rates(spark):
     assert apply_host_rules(docs.limit(0)).count() == 0
 
 
+def test_a_host_that_stands_out_is_turned_down_below_half(spark):
+    texts = [prose(i, 60) if i % 20 or i % 8 == 0 else "too short" for i in range(1600)]
+    for i in range(0, 1600, 8):  # two fifths of this host's documents fail, some in a hundred of the others'
+        texts[i] = "too short" if i % 40 < 16 else prose(i, 60)
+    rows = apply_host_rules(table(spark, texts, lambda i: f"s{i % 8}")).collect()
+    assert {r.host for r in rows if not r.host_ok} == {"s0"}
+    assert all(r.kept == (r.host != "s0" and len((texts[r.doc_id]).split()) >= 50) for r in rows)
+    assert 0.3 < max(r.short_rate for r in rows) < 0.5
+
+
 def test_token_counts_equal_the_library(spark):
     texts = odd_texts() + TRICKY
     path = f"{FOLDER}/piece_bpe_32k.model"

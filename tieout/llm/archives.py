@@ -18,8 +18,10 @@ from tieout.session import new_run_dir
 
 #: Payload bytes from which an equal payload is stored once only.
 REVISIT_BYTES = 100
-#: Records per archive file at most, and captures per compressed index block.
-FILE_RECORDS, BLOCK_CAPTURES = 10_000, 3000
+#: Usual bytes of an archive file before compression. No file holds over ``FILE_SLACK`` times as many.
+FILE_BYTES, FILE_SLACK = 64 << 20, 8
+#: Captures per compressed index block, and bytes that a record's header takes besides the URL.
+BLOCK_CAPTURES, HEAD_BYTES = 3000, 500
 #: Archive bytes unpacked at a time.
 FEED = 4096
 #: An empty gzip member. Readers skip it, so it may separate the members that the text writer joins.
@@ -80,30 +82,36 @@ def record_id(page_id: str) -> Column:
     return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
 
 
-def plan_records(pages: DataFrame) -> DataFrame:
-    """Every page's record id and payload digest, and the record that stores its payload.
+def plan_records(pages: DataFrame, file_bytes: int) -> tuple[DataFrame, int]:
+    """Every page's record id and payload digest, the record that stores its payload, and how many records fill a file.
 
     Of equal payloads of at least ``REVISIT_BYTES`` the page with the smallest id stores the
-    payload and the others refer to it.
+    payload and the others refer to it. Pages that share an id are told apart by their payloads.
     """
     payload = F.coalesce("html", F.lit(""))
-    digests = written(pages.select("page_id", F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("digest")),
+    digests = written(pages.select("page_id", F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("digest"),
+                                   (F.octet_length(payload) + F.coalesce(F.octet_length("url"), F.lit(0)) + HEAD_BYTES).alias("record_bytes")),
                       "payload-digests")
+    mean, longest = digests.agg(F.avg("record_bytes"), F.max("record_bytes")).first()
+    file_records = max(1, min(int(file_bytes / mean), FILE_SLACK * file_bytes // longest)) if longest else 1
     stored = (digests.filter(F.col("payload_bytes") >= REVISIT_BYTES).groupBy(F.col("digest").alias("stored_digest"))
               .agg(F.min("page_id").alias("stored_page"), F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
     revisits = (digests.join(stored, (F.col("digest") == F.col("stored_digest")) & (F.col("page_id") > F.col("stored_page")))
-                .select(F.col("page_id").alias("revisit_page"), "stored_page").distinct())
-    return (pages.select("page_id", "url", payload.alias("html")).join(revisits, F.col("page_id") == F.col("revisit_page"), "left")
-            .select(F.coalesce(record_id("page_id"), F.lit("<urn:page:none>")).alias("record"), record_id("stored_page").alias("stored_record"),
-                    "url", F.when(F.col("stored_page").isNull(), F.col("html")).otherwise("").alias("html"),
-                    F.octet_length("html").cast("long").alias("payload_bytes"), F.sha2("html", 256).alias("digest")))
+                .select(F.col("page_id").alias("revisit_page"), F.col("digest").alias("revisit_digest"), "stored_page").distinct())
+    same = (F.col("page_id") == F.col("revisit_page")) & (F.sha2("html", 256) == F.col("revisit_digest"))
+    planned = (pages.select("page_id", "url", payload.alias("html")).join(revisits, same, "left")
+               .select(F.coalesce(record_id("page_id"), F.lit("<urn:page:none>")).alias("record"), record_id("stored_page").alias("stored_record"),
+                       "url", F.when(F.col("stored_page").isNull(), F.col("html")).otherwise("").alias("html"),
+                       F.octet_length("html").cast("long").alias("payload_bytes"), F.sha2("html", 256).alias("digest")))
+    return planned, file_records
 
 
-def write_archives(pages: DataFrame) -> str:
+def write_archives(pages: DataFrame, file_bytes: int = FILE_BYTES) -> str:
     """Write one record per page into gzipped WARC files of bounded size; returns their folder.
 
-    Each record is a gzip member of its own. The files are written by Spark's text writer, so
-    they may lie in any store that Spark writes to.
+    A null html is an empty payload, and repeated rows each get a record. Each record is a gzip
+    member of its own. The files are written by Spark's text writer, so they may lie in any
+    store that Spark writes to.
     """
     spark = pages.sparkSession
 
@@ -117,8 +125,9 @@ def write_archives(pages: DataFrame) -> str:
                 "Content-Type": "text/html"}, row.html.encode("utf-8", "surrogatepass")) for row in batch.itertuples()]})
 
     path = new_run_dir(spark, "archives")
-    rows = plan_records(pages).mapInPandas(packed, "value binary")
-    lines = rows.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", FILE_RECORDS)
+    planned, file_records = plan_records(pages, file_bytes)
+    rows = planned.mapInPandas(packed, "value binary")
+    lines = rows.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", file_records)
     lines.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(path)
     return path
 

@@ -70,24 +70,34 @@ def beta_prior(rates: DataFrame, rate: Column) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def judge_hosts(counted: DataFrame, host: str, max_rate: float) -> DataFrame:
+def judge_hosts(counted: DataFrame, host: str, margin: float) -> DataFrame:
     """One row per host: its documents, each rule's shrunken failure rate, and ``host_ok``.
 
-    A host is turned down when more than ``max_rate`` of its documents are expected to fail
-    one rule. The rate of a host with few documents lies near that of all hosts.
+    A host is turned down when it stands out from the others in one rule: its rate, less two
+    standard errors, lies above the median host's by more than ``margin`` and by more than
+    six times the distance from the lower quartile to that median, which bad hosts don't
+    stretch. The rate of a host with few documents lies near that of all hosts, and its error
+    is large.
     """
     failures = [F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in RULES.items()]
     hosts = written(counted.filter(F.col(host).isNotNull()).groupBy(F.col(host).alias("judged_host"))
                     .agg(F.count(F.lit(1)).alias("host_docs"), *failures), "host-failures")
-    shrunk = []
+    shrunk, surely = [], {}
     for name in RULES:
         a, b = beta_prior(hosts, F.col(name) / F.col("host_docs"))
-        shrunk.append(((F.col(name) + a) / (F.col("host_docs") + a + b)).alias(f"{name}_rate"))
+        rate, weight = F.col(f"{name}_rate"), F.col("host_docs") + (a + b)
+        shrunk.append(((F.col(name) + a) / weight).alias(f"{name}_rate"))
+        surely[name] = rate - 2 * F.sqrt(rate * (1 - rate) / (weight + 1))
     rated = hosts.select("judged_host", "host_docs", *shrunk)
-    return rated.withColumn("host_ok", F.greatest(*[F.col(f"{name}_rate") for name in RULES]) <= max_rate)
+    quartiles = rated.agg(*[F.percentile_approx(f"{name}_rate", [0.25, 0.5]).alias(name) for name in RULES]).first()
+    stands_out = F.lit(False)
+    for name in RULES:
+        low, middle = quartiles[name] or (0.0, 0.0)
+        stands_out = stands_out | (surely[name] > middle + max(margin, 6 * (middle - low)))
+    return rated.withColumn("host_ok", ~stands_out)
 
 
-def apply_host_rules(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataFrame:
+def apply_host_rules(docs: DataFrame, host: str = "source", margin: float = 0.2) -> DataFrame:
     """Count each whole text, judge it by the base rules, then its host by all rules.
 
     Returns ``doc_id``, the counts, ``base_failed``, the host's rates and ``kept``. A null or
@@ -96,7 +106,7 @@ def apply_host_rules(docs: DataFrame, host: str = "source", max_rate: float = 0.
     """
     counted = written(docs.select("doc_id", F.col(host).alias("host"), count_text(F.col("text")).alias("counts"))
                       .select("doc_id", "host", "counts.*"), "text-counts")
-    verdicts = judge_hosts(counted, "host", max_rate)
+    verdicts = judge_hosts(counted, "host", margin)
     failed = F.expr(" or ".join(f"({RULES[name]})" for name in BASE_RULES))
     return (counted.join(verdicts, F.col("host") == F.col("judged_host"), "left").drop("judged_host")
             .withColumn("base_failed", failed)

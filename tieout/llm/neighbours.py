@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tieout.llm import smallworld
 from tieout.llm.storage import written
 
-#: Distinct vectors per graph, and queries searched at a time.
-SHARD_VECTORS, QUERY_BLOCK = 4096, 1024
+#: Distinct vectors per graph at most, and from how many on a free core gets a graph of its own.
+SHARD_VECTORS, SMALL_SHARD = 16_384, 4096
+#: Queries that travel to a graph together, and queries that walk it at a time.
+QUERY_BLOCK, STEP = 16_384, 1024
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -26,7 +28,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def build_index(vectors: DataFrame, copies: int) -> DataFrame:
+def build_index(vectors: DataFrame, copies: int, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """One row per shard with its vectors and its graph as flat arrays.
 
     Equal vectors are one node, which keeps its ``copies`` smallest ids: more can never be
@@ -36,20 +38,22 @@ def build_index(vectors: DataFrame, copies: int) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     nodes = written(vectors.withColumn("turn", turn).filter(F.col("turn") <= copies).groupBy("vector")
                     .agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-vectors")
-    shards = max(1, -(-nodes.count() // SHARD_VECTORS))
+    count, cores = nodes.count(), nodes.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, -(-count // shard_vectors), min(cores, -(-count // SMALL_SHARD)))
 
     def build(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         plain = np.array(shard["vector"].tolist(), np.float64)
         order, layers = smallworld.build(_unit(plain).astype(np.float32))
-        ids = np.full((len(plain), copies), -1, np.int64)
+        ids = np.zeros((len(plain), copies), np.int64)
+        held = shard["ids"].str.len().to_numpy(np.int32)[order]
         for row, own in enumerate(shard["ids"].to_numpy()[order]):
             ids[row, :len(own)] = own
-        return pd.DataFrame([(key[0], key[1], plain[order].tobytes(), ids.tobytes(), [x.astype(np.int32).tobytes() for x in layers],
-                              [x.shape[1] for x in layers])], columns=["shard", "size", "vectors", "ids", "layers", "widths"])
+        return pd.DataFrame([(key[0], key[1], plain[order].tobytes(), ids.tobytes(), held.tobytes(), [x.astype(np.int32).tobytes() for x in layers],
+                              [x.shape[1] for x in layers])], columns=["shard", "size", "vectors", "ids", "held", "layers", "widths"])
 
     dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")).withColumn("size", F.size("vector"))
     return written(dealt.groupBy("shard", "size").applyInPandas(
-        build, "shard int, size int, vectors binary, ids binary, layers array<binary>, widths array<int>"), "vector-index")
+        build, "shard int, size int, vectors binary, ids binary, held binary, layers array<binary>, widths array<int>"), "vector-index")
 
 
 def search_shard(shard: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.DataFrame:
@@ -57,30 +61,33 @@ def search_shard(shard: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.D
     row = shard.iloc[0]
     plain = np.frombuffer(row["vectors"], np.float64).reshape(-1, row["size"])
     ids = np.frombuffer(row["ids"], np.int64).reshape(len(plain), -1)
+    taken = np.arange(ids.shape[1]) < np.frombuffer(row["held"], np.int32)[:, None]
     layers = [np.frombuffer(x, np.int32).reshape(-1, width) for x, width in zip(row["layers"], row["widths"])]
     asked = np.array(queries["vector"].tolist(), np.float64)
     units, unit_queries = _unit(plain), _unit(asked)
-    nodes = smallworld.search(units.astype(np.float32), layers, unit_queries.astype(np.float32), count + 1)
+    small, small_queries = units.astype(np.float32), unit_queries.astype(np.float32)
+    nodes = np.concatenate([smallworld.search(small, layers, small_queries[i:i + STEP], count + 1) for i in range(0, len(asked), STEP)])
     query, place = np.nonzero(nodes >= 0)
     node = nodes[query, place]
     score = np.einsum("ed,ed->e", units[node], unit_queries[query])
     found = pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy()[query], ids.shape[1]), "vec_id": ids[node].reshape(-1),
                           "score": np.repeat(score, ids.shape[1])})
-    found = found[(found["vec_id"] >= 0) & (found["vec_id"] != found["query_id"])]
+    found = found[taken[node].reshape(-1) & (found["vec_id"] != found["query_id"])]
     return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(count)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, shard_vectors: int = SHARD_VECTORS,
+            query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``count`` rows of ``vectors`` found nearest to each row of ``queries`` by cosine.
 
-    Both have the columns ``id, vector`` (ids from 0); vectors are compared with those of the same number of
+    Both have the columns ``id, vector``; vectors are compared with those of the same number of
     components. Every shard is searched for every query, in blocks, and the results merged.
     Returns ``query_id, rank, vec_id, score``; equal scores go to the smaller id. A query
     never finds its own id. Repeated rows count once.
     """
-    index = build_index(vectors.distinct(), count + 1)
+    index = build_index(vectors.distinct(), count + 1, shard_vectors)
     asked = written(queries.distinct().withColumn("size", F.size("vector")), "vector-queries")
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    blocks = max(1, -(-asked.count() // query_block))
     shards = index.select(F.col("shard").alias("in_shard"), F.col("size").alias("in_size")).distinct()
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     left = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -11,8 +11,9 @@ from tieout.llm.storage import written
 
 #: Low bits of a sort key that come from the document id; the rest come from its text.
 ID_BITS = 20
-#: Ranges per shard, and expected sample rows per range.
+#: Ranges per shard at least, documents per range at most on average, and expected sample rows per range.
 RANGES_PER_SHARD = 8
+RANGE_DOCS = 1_000_000
 SAMPLES_PER_RANGE = 32
 
 
@@ -25,13 +26,13 @@ def sort_key(text: Column, doc_id: Column) -> Column:
 def choose_splitters(keyed: DataFrame, total: int, ranges: int, seed: int) -> np.ndarray:
     """Quantile boundaries of a sample in which a record's chance grows with its size.
 
-    The sample has about ``ranges * SAMPLES_PER_RANGE`` keys whatever the table's size. A
-    boundary moves to the start of its group of equal texts, unless the group spans several
+    The sample has about ``ranges * SAMPLES_PER_RANGE`` keys; rows that repeat whole count
+    as one of them. A boundary moves to the start of its group of equal texts, unless the group spans several
     ranges.
     """
     chance = F.col("size") * F.lit(ranges * SAMPLES_PER_RANGE / max(total, 1))
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) / F.lit(2.0**52)
-    sample = keyed.filter(lot < chance).select("key", F.greatest(chance, F.lit(1.0)).alias("mass")).toPandas()
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "key"), 12) / F.lit(2.0**52)
+    sample = keyed.filter(lot < chance).groupBy("key").agg(F.sum(F.greatest(chance, F.lit(1.0))).alias("mass")).toPandas()
     if not len(sample):
         return np.empty(0, np.int64)
     sample = sample.sort_values("key")
@@ -61,7 +62,7 @@ def subdivide(keyed: DataFrame, splitters: np.ndarray, limit: float) -> np.ndarr
     return np.unique(np.concatenate([splitters, np.array(more, np.int64)]))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 16, seed: int = 5) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shards: int = 16, seed: int = 5, range_docs: int = RANGE_DOCS) -> DataFrame:
     """Put every document into one of ``shards`` shards of near equal bytes.
 
     A document weighs the UTF-8 bytes of its text plus 1 (a null text has none). Documents
@@ -70,18 +71,19 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, seed: int = 5) -> DataFram
     of all ranges place each document on the line of all bytes, which is cut evenly. Equal
     texts share a shard unless their group is larger than a 64th of a shard. Returns
     ``doc_id, size, text_crc32, shard, slot``; slots count from 0 without gaps per shard.
-    Repeated rows each get a slot of their own. An empty table gives an empty result.
+    The number of ranges follows that of the documents, as one task orders a range.
+    Repeated rows and rows without an id each get a slot of their own. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = written(docs.select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
                                 F.crc32(text.cast("binary")).alias("text_crc32"),
                                 sort_key(text, F.col("doc_id")).alias("key")), "shard-keys")
-    total = keyed.agg(F.sum("size")).first()[0] or 1
-    ranges = shards * RANGES_PER_SHARD
+    total, count = keyed.agg(F.coalesce(F.sum("size"), F.lit(1)), F.count(F.lit(1))).first()
+    ranges = max(shards * RANGES_PER_SHARD, count // range_docs)
     splitters = subdivide(keyed, choose_splitters(keyed, total, ranges, seed), 2 * total / ranges)
     ranged = with_range(keyed, splitters)
 
-    # One row per range: there are a few hundred, whatever the table's size.
+    # One row per range, so a hundred thousand for a hundred billion documents.
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy("range").agg(F.sum("size").alias("bytes")).select(
         F.col("range").alias("start_range"), F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
