@@ -96,8 +96,10 @@ def plan_records(pages: DataFrame, file_bytes: int) -> tuple[DataFrame, int]:
     file_records = max(1, min(int(file_bytes / mean), FILE_SLACK * file_bytes // longest)) if longest else 1
     stored = (digests.filter(F.col("payload_bytes") >= REVISIT_BYTES).groupBy(F.col("digest").alias("stored_digest"))
               .agg(F.min("page_id").alias("stored_page"), F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
-    revisits = (digests.join(stored, (F.col("digest") == F.col("stored_digest")) & (F.col("page_id") > F.col("stored_page")))
-                .select(F.col("page_id").alias("revisit_page"), F.col("digest").alias("revisit_digest"), "stored_page").distinct())
+    revisits = digests.join(stored, (F.col("digest") == F.col("stored_digest")) & (F.col("page_id") > F.col("stored_page")))
+    # Once written, their size is known before the join, so that few revisits spare all pages a shuffle.
+    revisits = written(revisits.select(F.col("page_id").alias("revisit_page"), F.col("digest").alias("revisit_digest"), "stored_page").distinct(),
+                       "revisits")
     same = (F.col("page_id") == F.col("revisit_page")) & (F.sha2("html", 256) == F.col("revisit_digest"))
     planned = (pages.select("page_id", "url", payload.alias("html")).join(revisits, same, "left")
                .select(F.coalesce(record_id("page_id"), F.lit("<urn:page:none>")).alias("record"), record_id("stored_page").alias("stored_record"),
