@@ -47,6 +47,19 @@ def test_canonical_lines(spark):
     assert line == 'P1,"a,""b""",,,999,,true,2025-01-02T03:04:05Z,,2026-01-01T02:00:00Z,INGEST-20260101-00'
 
 
+def test_line_lengths_are_known_without_writing_the_lines(spark):
+    spec = SPECS["products"]
+    rows = [row("products", product_id="P1", product_name='a,"b"', is_active=True, list_price_minor=-999,
+                created_at=dt.datetime(2025, 1, 2, 3, 4, 5, 678901)),
+            row("products", product_id="P2", product_name="Müller\nGmbH", is_active=False), row("products", product_id="P3", product_name='"')]
+    df = _df(spark, "products", rows)
+    counted = sum(extracts.field_bytes(c, t) for c, t in spec.columns) + len(spec.columns)
+    sizes = {r["product_id"]: r["size"] for r in df.select("product_id", counted.alias("size")).collect()}
+    for r in extracts.canonical_lines(df, spec).collect():
+        times = r["line"].count("Z") - r["line"].count(".678901Z")  # whole seconds lack the seven bytes of a fraction
+        assert sizes[r["product_id"]] == len((r["line"] + "\n").encode()) + 7 * times
+
+
 def _write_text(text: str) -> str:
     d = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(d, "part-0.csv"), "w", encoding="utf-8") as f:
