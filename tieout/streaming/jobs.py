@@ -22,9 +22,14 @@ from tieout.sources.tables import FINANCIAL_EVENTS, TableSpec
 from tieout.streaming.state import BATCH_COLUMN, BatchTable, first_deliveries, latest_revision
 
 
-def delivery_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_trigger: int = 1) -> DataFrame:
-    """Delivered rows of one table arriving as Parquet files under ``path``."""
-    return spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def delivery_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_trigger: int | None = 1) -> DataFrame:
+    """Delivered rows of one table arriving as Parquet files under ``path``.
+
+    A micro-batch takes ``files_per_trigger`` files, or with None all that have arrived."""
+    stream = spark.readStream.schema(spec.schema)
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(path)
 
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
