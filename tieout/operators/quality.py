@@ -91,19 +91,25 @@ def check_freshness(df: DataFrame, table: str, now: datetime, warn_hours: int, e
 
 def check_keys_preserved(step: str, expected_keys: DataFrame, output_keys: DataFrame) -> DataFrame:
     """(step, key_value, problem): LOST (expected, not in the output), INVENTED (in the output,
-    not expected) or DUPLICATED (more than once in the output). Both inputs have one column."""
-    exp = expected_keys.select(F.col(expected_keys.columns[0]).cast("string").alias("key_value")).distinct().withColumn(
-        "_exp", F.lit(True))
-    out = output_keys.groupBy(F.col(output_keys.columns[0]).cast("string").alias("key_value")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    j = exp.join(out, "key_value", "full_outer")
+    not expected) or DUPLICATED (more than once in the output). Both inputs have one column.
+
+    Both sides are counted in one aggregate. A NULL key matches nothing: it is lost from the one
+    side and invented by the other. The problems, usually few, are dealt out anew. That ends the
+    stage of this check, so that stacked checks do not hold their keys in one task's memory together.
+    """
+    def tagged(keys: DataFrame, expected: bool) -> DataFrame:
+        return keys.select(F.col(keys.columns[0]).cast("string").alias("key_value"), F.lit(expected).alias("_expected"))
+
+    counted = tagged(expected_keys, True).unionByName(tagged(output_keys, False)).groupBy("key_value").agg(
+        F.count_if(F.col("_expected")).alias("_exp"), F.count_if(~F.col("_expected")).alias("_n"))
+    exp, n, unmatched = F.col("_exp"), F.col("_n"), F.col("key_value").isNull()
     problems = F.array(
-        F.when(F.col("_n").isNull(), F.lit("LOST")),
-        F.when(F.col("_exp").isNull(), F.lit("INVENTED")),
-        F.when(F.col("_n") > 1, F.lit("DUPLICATED")),
+        F.when((exp > 0) & ((n == 0) | unmatched), F.lit("LOST")),
+        F.when((n > 0) & ((exp == 0) | unmatched), F.lit("INVENTED")),
+        F.when(n > 1, F.lit("DUPLICATED")),
     )
-    return j.select(F.lit(step).alias("step"), "key_value",
-                    F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
+    return counted.select(F.lit(step).alias("step"), "key_value",
+                    F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")).repartition("key_value", "problem")
 
 
 def row_count_parity(table: str, delivered: DataFrame, current: DataFrame, staged: DataFrame,
