@@ -98,3 +98,14 @@ def test_rates_are_replaced_whole_or_not_at_all(spark):
     kept = current_rates(spark, root).collect()
     assert [(r.rate_date, r.currency, r.eur_per_unit) for r in kept] == [(dt.date(2026, 1, 6), "USD", Decimal("0.625"))]
     assert kept[0]["_batch_id"].startswith("FX-") and len(kept[0]["_batch_id"]) == 19
+
+
+def test_comparing_tables_shuffles_keys_and_digests_only(spark):
+    rows = [row("invoices", invoice_id="I1", customer_id=None), row("invoices", invoice_id="I2", customer_id="C"), row("invoices", invoice_id="I3")]
+    other = [row("invoices", invoice_id="I1", customer_id=""), row("invoices", invoice_id="I2", subscription_id="C"), row("invoices", invoice_id="I3")]
+    spec = SPECS["invoices"]
+    a, b = (SourceSet(spark, write_sources(spark, {"invoices": side})).raw("invoices") for side in (rows, other))
+    differing = differing_keys(a, b, spec)
+    assert {r.invoice_id for r in differing.collect()} == {"I1", "I2"}
+    plan = differing._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan and "struct" not in plan  # whole rows would travel as structs
