@@ -54,3 +54,15 @@ def test_a_control_scans_only_its_own_tables(spark, small_dir, name):
     scanned = {path.rsplit("/", 1)[-1].removesuffix(".parquet") for path in df.inputFiles()}
     in_plan = set(re.findall(r"/(\w+)\.parquet", plan_text(df)))
     assert in_plan == set(rec.CONTROL_READS[name]) == scanned
+
+
+def test_event_context_reads_no_payment_attempts(spark, small_dir):
+    m = ReconciliationModel(spark, small_dir)
+    assert not any("payment_attempts" in path for path in m.event_base.inputFiles())
+
+
+def test_marts_continue_from_the_written_event_context(spark, small_dir):
+    m = ReconciliationModel(spark, small_dir)
+    m.materialize(rec.MART_HUBS)
+    for relation in (m.invoice_summary, m.exceptions, m.finance_daily):
+        assert not any(t in path for path in relation.inputFiles() for t in ("financial_events.parquet", "journal_lines.parquet"))
