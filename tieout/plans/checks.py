@@ -72,10 +72,10 @@ def _fanned(spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLIC
 
 
 def _built(spark: SparkSession, source_dir: str) -> ReconciliationModel:
-    """A model whose facts, exceptions and daily mart are written once, for checks that hold
-    them against each other."""
+    """A model whose event context, settlement fact, exceptions and daily mart are written once, for
+    checks that hold them against each other. The payment fact is a plain selection of the event context."""
     m = ReconciliationModel(spark, source_dir)
-    m.materialize(("valued_events", "event_base", "settlement_bank", "settlement_fact", "payment_fact", "exceptions", "finance_daily"))
+    m.materialize(("valued_events", "ledger", "event_base", "settlement_fact", "exceptions", "finance_daily"))
     return m
 
 
@@ -251,15 +251,16 @@ def conservation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_close_checks(m: ReconciliationModel) -> list:
-    ev, sb, sf, pf = m.event_settlements, m.settlement_bank, m.settlement_fact, m.payment_fact
+    # The event context and the settlement fact hold every event and settlement with all their matches.
+    ev, sf, pf = m.event_base, m.settlement_fact, m.payment_fact
     zero = F.lit(0).cast("decimal(18,2)")
     checks = [
         ("event_has_one_settlement", ev, F.col("settlement_count") == 1),
-        ("event_has_one_posting", m.event_ledger, F.col("posted_entry_count") == 1),
-        ("paid_settlement_has_one_receipt", sb, F.col("eligible_count") == 1, F.col("status") == "PAID"),
-        ("settlement_header_matches_items", sb,
+        ("event_has_one_posting", ev, F.col("posted_entry_count") == 1),
+        ("paid_settlement_has_one_receipt", sf, F.col("eligible_count") == 1, F.col("status") == "PAID"),
+        ("settlement_header_matches_items", sf,
          (F.col("gross_difference") == zero) & (F.col("fee_difference") == zero) & (F.col("net_difference") == zero)),
-        ("bank_matches_payout", sb, F.col("bank_difference") == zero, F.col("status") == "PAID"),
+        ("bank_matches_payout", sf, F.col("bank_difference") == zero, F.col("status") == "PAID"),
         ("settlement_ledger_matches", sf, (F.col("ledger_bank_minus_net_payout_eur") == zero)
          & (F.col("ledger_fee_minus_fee_eur") == zero) & (F.col("ledger_clearing_minus_gross_eur") == zero)),
         ("settlement_flags_pass", sf, F.col("is_settlement_total_within_tolerance") & F.col("is_bank_amount_within_tolerance")
