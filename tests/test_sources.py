@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import row, write_sources
 from tieout.sources import SPECS, SourceSet, merge_append, merge_snapshot
-from tieout.sources import delivery, extracts, fx_feed
+from tieout.sources import delivery, extracts, fx_feed, manifest
 from tieout.sources.current import current_rows
 
 
@@ -229,3 +229,13 @@ def test_extract_delivery_load_is_idempotent(spark):
     second, _ = extract_delivery.load_extract_delivery(spark, run_dir, once, f"{root}/b", t1)
     for n in tables:
         assert sorted(map(tuple, once[n].collect())) == sorted(map(tuple, spark.read.parquet(f"{second}/{n}").collect()))
+
+
+def test_measuring_an_extract_does_not_choose_its_rows_again(spark, tmp_path, monkeypatch):
+    measured = []
+    monkeypatch.setattr(extracts, "rows_per_file", lambda df, spec, file_bytes: measured.append(df) or 2)
+    delivered = SourceSet(spark, write_sources(spark, {"products": [row("products", product_id=f"P{i}") for i in (1, 1, 2, 3)]}))
+    tables = {"products": delivered.current("products")}
+    files = manifest.build_manifest(spark, tables, str(tmp_path / "run"), chosen_from={"products": delivered.raw("products")})
+    assert measured == [delivered.raw("products")]
+    assert sum(r.file_rows for r in files.collect()) == 3
