@@ -30,25 +30,20 @@ from tieout.sources import delivery, extracts, fx_feed
 from tieout.sources.sourceset import LoadedSourceSet
 from tieout.sources.store import VersionWriter
 
-MARTS = ("payment_reconciliation_fact", "settlement_reconciliation_fact", "exception_queue", "finance_daily")
+#: The marts in build order, each with its relation in the model; later ones are built from those written before.
+MARTS = {"payment_reconciliation_fact": "payment_fact", "settlement_reconciliation_fact": "settlement_fact",
+         "exception_queue": "exceptions", "finance_daily": "finance_daily"}
 
 
 def build_marts(m: ReconciliationModel, target_root: str) -> tuple[str, dict[str, DataFrame]]:
     """Write the payment and settlement facts, the exception queue and the daily finance
     mart as one committed version; returns (version, written marts)."""
-    m.materialize(("valued_events", "event_base"))
+    m.materialize(("valued_events", "ledger", "event_base"))
     w = VersionWriter(m.spark, target_root)
-    payment = w.write("payment_reconciliation_fact", m.payment_fact)
-    settlement = w.write("settlement_reconciliation_fact", m.settlement_fact)
-    exceptions = w.write("exception_queue", m.exceptions)
-    links = kpis.link_exceptions_to_captures(exceptions, payment, m.follow_ups)
-    classified = kpis.classify_captures(payment, links)
-    daily = kpis.finance_daily(
-        kpis.invoice_daily(m.invoice_summary, m.policy), kpis.payment_daily(classified, m.policy),
-        kpis.exception_daily(exceptions, m.policy), m.products)
-    w.write("finance_daily", daily)
+    for mart, relation in MARTS.items():
+        m.use_written(relation, w.write(mart, getattr(m, relation)))
     version = w.commit()
-    return version, {n: w.written(n) for n in MARTS}
+    return version, {mart: getattr(m, relation) for mart, relation in MARTS.items()}
 
 
 def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:
@@ -77,10 +72,8 @@ def _as_gate(step: str, df: DataFrame, check: str, observed, expected, passed) -
 def structural_gate(m: ReconciliationModel, marts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Checks whose failure means the build itself is wrong: one row per check."""
     if marts is not None:
-        m.__dict__["payment_fact"] = marts["payment_reconciliation_fact"]
-        m.__dict__["settlement_fact"] = marts["settlement_reconciliation_fact"]
-        m.__dict__["exceptions"] = marts["exception_queue"]
-        m.__dict__["finance_daily"] = marts["finance_daily"]
+        for mart, relation in MARTS.items():
+            m.use_written(relation, marts[mart])
     events = m.sources.current("financial_events")
     grain = Q.union_all([
         Q.check_keys_preserved("capture_lifecycle", events.filter(F.col("event_type") == "CAPTURE").select(
