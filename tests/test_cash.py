@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.tables import row, write_sources
 from tieout.operators.kpis import FINANCE_DAILY_COLUMNS
 from tieout.plans import cash, closes
+from tieout.session import new_run_dir
+from tieout.sources.sourceset import ArrivedSourceSet, HeldSourceSet
 
 D, T = dt.date, dt.datetime
 
@@ -116,3 +118,21 @@ def test_restatement_replaces_only_changed_days(spark, monkeypatch):
                    (3, "amount_reconciliation_rate", 0, 0), (4, "amount_reconciliation_rate", 0, 0)}
     assert sorted(closes.published_mart(spark, root).collect(), key=str) == sorted(rebuilt.collect(), key=str)
     assert closes.restate_mart(rebuilt, root).count() == 0
+
+
+def test_early_rows_are_part_of_the_held_ones(spark):
+    cutoff, late = closes.PUBLISHED_AT, closes.PUBLISHED_AT + dt.timedelta(days=1)
+    lines = [row("journal_lines", journal_line_id=key, journal_entry_id=entry, debit_eur_minor=5, **({"_loaded_at": late, "_batch_id": "INGEST-20260204-00"} if again else {}))
+             for key, entry, again in (("L1", "E1", False), ("L1", "E9", True), ("L2", "E2", True), ("L3", "E3", False), ("L3", "E3", False))]
+    source_dir = write_sources(spark, {"journal_lines": lines})
+    held = HeldSourceSet(spark, source_dir, new_run_dir(spark, "held"), closes.MART_READS)
+    held.write("journal_lines")
+    entries = [sorted(r.journal_entry_id for r in sources.current("journal_lines").collect()) for sources in (
+        held, ArrivedSourceSet(spark, source_dir, cutoff, held), ArrivedSourceSet(spark, source_dir, cutoff))]
+    assert entries == [["E1", "E2", "E3"], ["E1", "E3"], ["E1", "E3"]]
+
+
+def test_both_builds_of_a_restatement_read_the_same_valued_events(spark):
+    early, full = closes.early_and_full_build(spark, write_sources(spark, {}), closes.PUBLISHED_AT)
+    assert early.valued_events.inputFiles() == full.valued_events.inputFiles()
+    assert early.finance_daily.count() == full.finance_daily.count() == 0

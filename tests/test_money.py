@@ -41,3 +41,10 @@ def test_zero_and_null_rates_have_no_inverse(spark):
 def test_half_cent_rounds_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal("0.005"),), (Decimal("-0.005"),), (Decimal("0.0049"),)], "x decimal(18,4)")
     assert [r[0] for r in df.select(money("x")).collect()] == [Decimal("0.01"), Decimal("-0.01"), Decimal("0.00")]
+
+
+def test_minor_units_of_any_size_stay_exact(spark):
+    minor = [None, 0, 1, -1, 99, -12345, 10**18 - 1, 1 - 10**18]
+    got = spark.createDataFrame([(m,) for m in minor], "minor long").select(minor_to_amount("minor").alias("amount"))
+    assert got.schema["amount"].dataType.simpleString() == "decimal(18,2)"
+    assert [r.amount for r in got.collect()] == [None if m is None else Decimal(m).scaleb(-2) for m in minor]
