@@ -9,8 +9,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import row, write_sources
+from tieout.operators import quality as Q
+from tieout.plans import checks
 from tieout.plans.model import ReconciliationModel
 
 D = dt.date
@@ -125,3 +128,11 @@ def test_a_second_capture_of_an_invoice_is_reported_once(fired):
 def test_a_rate_may_differ_by_three_percent(fired):
     assert ("FX_RATE_OUTLIER", "FX-LIMIT") not in fired  # 0.824 against 0.8
     assert fired["FX_RATE_OUTLIER", "FX-OVER"]["severity"] == "WARNING"
+
+
+def test_conservation_notices_an_invoice_that_the_summary_loses(spark):
+    invoices = [row("invoices", invoice_id=key, invoice_date=dt.date(2026, 1, 5), currency="EUR", total_minor=100) for key in ("I1", "I2")]
+    m = ReconciliationModel(spark, write_sources(spark, {"invoices": invoices}))
+    m.use_written("invoice_summary", m.invoice_summary.filter(F.col("invoice_id") != "I2"))
+    check = checks.conservation_checks(m)[0]
+    assert [(int(r.source_value), int(r.mart_value), r.passed) for r in Q.scalar_checks([check]).collect()] == [(2, 1, False)]

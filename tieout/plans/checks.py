@@ -234,7 +234,8 @@ def conservation_checks(m: ReconciliationModel) -> list:
     as_of = F.lit(m.policy.as_of.isoformat()).cast("date")
     daily = m.finance_daily
     return [
-        ("invoice_count", m.invoice_summary.filter(F.col("invoice_date") <= as_of), F.lit(1),
+        # Counted before any join, so an invoice that the payment summary loses or repeats is noticed too.
+        ("invoice_count", m.invoices.filter(F.col("invoice_date") <= as_of), F.lit(1),
          daily, F.col("invoice_count"), None),
         ("capture_count", m.payment_fact.filter(F.col("capture_date") <= as_of), F.lit(1),
          daily, F.col("capture_count"), None),
